@@ -1,0 +1,18 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
+
+    Dimensions are small today, but the check keeps a grown dimension from being
+    shipped to every task: above the bound the join is left to the planner, which
+    shuffles both sides (and splits skewed keys under adaptive execution).
+    """
+    if df.isStreaming:
+        return df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
