@@ -69,9 +69,9 @@ def fiscal_serial_out_of_range(fiscal_serials: DataFrame) -> DataFrame:
     """Serials outside their authorised number range ('range'), else outside the validity dates ('validity')."""
     serial = F.col("consecutivo_fiscal").try_cast("bigint")
     low, high = F.col("rango_ini").try_cast("bigint"), F.col("rango_fin").try_cast("bigint")
-    day = F.try_to_date(F.col("fecha_pos"), F.lit("yyyyMMdd"))
-    start, end = F.try_to_date(F.col("fecha_ini"), F.lit("yyyy-MM-dd")), \
-        F.try_to_date(F.col("fecha_fin"), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.col("fecha_pos"), "yyyyMMdd")
+    start, end = F.try_to_date(F.col("fecha_ini"), "yyyy-MM-dd"), \
+        F.try_to_date(F.col("fecha_fin"), "yyyy-MM-dd")
     reason = (F.when((serial < low) | (serial > high), F.lit("range"))
               .when((day < start) | (day > end), F.lit("validity")))
     return (fiscal_serials.withColumn("reason", reason).filter(F.col("reason").isNotNull())

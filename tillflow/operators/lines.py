@@ -20,10 +20,10 @@ LINE_GROUP = ["fecha_pos", "almacen_pos", "term", "trx", "codigo", "remision", "
               "hora_pos", "porcentaje", "desc_iva"]
 
 
-def keyed_lines(pos_lines: DataFrame) -> DataFrame:
+def keyed_lines(pos_lines: DataFrame, partition: bool = True) -> DataFrame:
     """Sale lines with the normalised key, hash-partitioned on K."""
-    return with_key(pos_lines.withColumn("_term", F.col("term")).withColumn("_trx", F.col("trx")),
-                    "_term", "_trx").repartition(*K)
+    df = with_key(pos_lines.withColumn("_term", F.col("term")).withColumn("_trx", F.col("trx")), "_term", "_trx")
+    return df.repartition(*K) if partition else df
 
 
 def line_consolidation(pos_lines: DataFrame, partitioned: bool = False) -> DataFrame:
@@ -253,4 +253,6 @@ def invoice_nested_lines(inv_lines: DataFrame, cfg: InvoiceConfig = DEFAULT) ->
                     F.array(F.struct(*[F.col(n) for n in TAX_FIELDS])).alias("taxes"),
                     F.array(F.struct(*[F.col(n) for n in ALLOWANCE_FIELDS])).alias("allowanceCharges"))
     return (inv_lines.groupBy(*K)
-            .agg(F.sort_array(F.collect_list(line)).alias("lines"), F.count(F.lit(1)).alias("line_count")))
+            .agg(F.sort_array(F.collect_list(F.struct(F.col("lineId").alias("_id"), line.alias("_l")))).alias("_s"),
+                 F.count(F.lit(1)).alias("line_count"))
+            .select(*K, F.transform("_s", lambda x: x["_l"]).alias("lines"), "line_count"))

@@ -15,10 +15,11 @@ from tillflow.functions.columns import K, iso_date, last_chars, strip_leading_ze
 from tillflow.functions.joins import bounded_broadcast
 
 
-def keyed_payments(pos_payments: DataFrame) -> DataFrame:
+def keyed_payments(pos_payments: DataFrame, partition: bool = True) -> DataFrame:
     """Tender entries with the normalised key (terminal 3 digits, transaccion 4), partitioned on K."""
     df = pos_payments.withColumnRenamed("terminal", "_till").withColumnRenamed("transaccion", "_txn")
-    return with_key(df, "_till", "_txn").repartition(*K)
+    df = with_key(df, "_till", "_txn")
+    return df.repartition(*K) if partition else df
 
 
 def customer_of(numero_cliente) -> F.Column:

@@ -154,3 +154,23 @@ def invoice_json_batch(spark: SparkSession, location: str, cfg: InvoiceConfig =
     """
     docs = inv.invoice_json(inv.parts_from_sources(Sources(spark, location), cfg), cfg)
     return docs.select(*K, "prefijo", "consecutivo", "json_texto")
+
+
+def transaction_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Every normalised transaction key found in any source, with each source's row count.
+
+    The three sources are stacked and counted in one aggregation (partial counts
+    are combined before the shuffle), instead of two full outer joins.
+    """
+    src = Sources(spark, location)
+    lines = ln.keyed_lines(src.pos_lines, partition=False)
+    payments = pay.keyed_payments(src.pos_payments, partition=False)
+    fiscal = fis.keyed_fiscal(src.fiscal_serials)
+
+    def tagged(df, which):
+        return df.select(*K, *[F.lit(1 if w == which else 0).cast("bigint").alias(w)
+                               for w in ("line_rows", "payment_rows", "fiscal_rows")])
+
+    stacked = tagged(lines, "line_rows").unionByName(tagged(payments, "payment_rows")) \
+        .unionByName(tagged(fiscal, "fiscal_rows"))
+    return stacked.groupBy(*K).agg(*[F.sum(c).alias(c) for c in ("line_rows", "payment_rows", "fiscal_rows")])

@@ -24,11 +24,19 @@ def pos_source_scan(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def pos_source_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None
                       ) -> DataFrame:
-    """Read one POS relation as a file stream with its declared schema."""
+    """Read one POS relation as a file stream with its declared schema.
+
+    The relation is a folder of parquet files that keep arriving; when it is a
+    single file, the stream watches ``location`` for files of that name instead.
+    """
+    path = table_path(location, name)
     reader = spark.readStream.schema(schemas.BY_NAME[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(location, name))
+    files = spark.read.schema(schemas.BY_NAME[name]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
+    return reader.parquet(path)
 
 
 class Sources:
