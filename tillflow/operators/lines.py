@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT, InvoiceConfig
-from tillflow.functions.columns import K, backout, fmt2, percent_of, with_key
+from tillflow.functions.columns import K, backout, with_key
 from tillflow.functions.joins import bounded_broadcast
 
 # Columns that identify one consolidated line besides the raw key spelling.
@@ -134,50 +134,61 @@ ALLOWANCE_FIELDS = [
 INVOICE_LINE_FIELDS = LINE_FIELDS + TAX_FIELDS + ALLOWANCE_FIELDS
 
 
-def _invoice_line_columns(mandate: bool, cfg: InvoiceConfig) -> dict[str, Column]:
-    bag = F.col("codigo") == F.lit(cfg.bag_code)
-    cop = F.lit(cfg.currency)
-    zero = F.lit("0.00")
-    empty = F.lit("")
-    qty, net, vat, gross, disc = (F.col(c) for c in ("cantidad", "neto", "iva", "gross", "disc"))
-    price, discount = F.col("precio"), F.col("descuento")
+def _q(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _fmt(x: str) -> str:
+    """SQL for an amount printed with two decimals, rounded half away from zero."""
+    return f"CAST(CAST(ROUND(CAST({x} AS DECIMAL(38,6)), 2) AS DECIMAL(38,2)) AS STRING)"
+
+
+def _invoice_line_sql(mandate: bool, cfg: InvoiceConfig) -> dict[str, str]:
+    """SQL expressions of the 41 invoice-line fields of one line kind.
+
+    Written as SQL text so each field is one expression handed to the engine,
+    however many functions it nests.
+    """
+    bag = f"(codigo = {_q(cfg.bag_code)})"
+    cop = _q(cfg.currency)
+    zero, empty = "'0.00'", "''"
+
+    def iff(cond: str, yes: str, no: str) -> str:
+        return f"CASE WHEN {cond} THEN {yes} ELSE {no} END"
+
     if mandate:
-        extension = F.when(bag, zero).otherwise(fmt2(net))
-        line_tax = F.when(bag, fmt2(net)).otherwise(fmt2(F.round(vat, 0)))
-        price_value = F.when(bag, zero).otherwise(fmt2(gross))
+        extension = iff(bag, zero, _fmt("neto"))
+        line_tax = iff(bag, _fmt("neto"), _fmt("ROUND(iva, 0)"))
+        price_value = iff(bag, zero, _fmt("gross"))
         subtotal, subtotal_tax = zero, zero
-        m_subtotal = fmt2(F.round(price - discount - vat, 0))
-        m_subtotal_tax = fmt2(F.round(net + vat, 0))
-        alt_currency = F.when(bag, cop).otherwise(empty)
-        alt_value = F.when(bag, fmt2(net)).otherwise(empty)
-        taxable = F.when(bag, zero).otherwise(fmt2(F.round(net, 0)))
-        tax = line_tax
+        m_subtotal = _fmt("ROUND(precio - descuento - iva, 0)")
+        m_subtotal_tax = _fmt("ROUND(neto + iva, 0)")
+        alt_currency, alt_value = iff(bag, cop, empty), iff(bag, _fmt("neto"), empty)
+        taxable = iff(bag, zero, _fmt("ROUND(neto, 0)"))
     else:
-        extension = fmt2(net)
-        line_tax = fmt2(vat)
-        price_value = fmt2(gross)
-        subtotal = fmt2(price - discount - vat)
-        subtotal_tax = fmt2(net + vat)
+        extension, line_tax, price_value = _fmt("neto"), _fmt("iva"), _fmt("gross")
+        subtotal, subtotal_tax = _fmt("precio - descuento - iva"), _fmt("neto + iva")
         m_subtotal, m_subtotal_tax = zero, zero
         alt_currency, alt_value = cop, zero
-        taxable = fmt2(net)
-        tax = fmt2(vat)
+        taxable = _fmt("neto")
+    percent = "ROUND(try_divide(CAST(disc AS DECIMAL(24,4)) * 100, CAST(gross AS DECIMAL(24,4))), 2)"
     return {
-        "lineSchemeId": F.lit("1" if mandate else "0"),
-        "lineId": F.col("line_number").cast("string"),
-        "invoicedQuantityValue": fmt2(qty),
+        "lineSchemeId": "'1'" if mandate else "'0'",
+        "lineId": "CAST(line_number AS STRING)",
+        "invoicedQuantityValue": _fmt("cantidad"),
         "lineExtensionAmountInvoiceLineCurrencyCode": cop,
         "lineExtensionAmountInvoiceLineValue": extension,
         "taxAmountTaxTotalInvoiceLineCurrencyCode": cop,
         "taxAmountTaxTotalInvoiceLineValue": line_tax,
         "roundingAmountTaxTotalInvoiceLineCurrencyCode": cop,
         "roundingAmountTaxTotalInvoiceLineValue": zero,
-        "idStandardItemIdentificationValue": F.col("codigo"),
-        "lineItemDescription": F.col("description"),
+        "idStandardItemIdentificationValue": "codigo",
+        "lineItemDescription": "description",
         "priceAmountCurrencyCode": cop,
         "priceAmountValue": price_value,
-        "unitCode": F.lit(cfg.unit_code),
-        "baseQuantityValue": fmt2(qty),
+        "unitCode": _q(cfg.unit_code),
+        "baseQuantityValue": _fmt("cantidad"),
         "subtotal": subtotal,
         "subtotalConImpuesto": subtotal_tax,
         "mndtSubtotal": m_subtotal,
@@ -187,30 +198,38 @@ def _invoice_line_columns(mandate: bool, cfg: InvoiceConfig) -> dict[str, Column
         "taxableAmountCurrency": cop,
         "taxableAmountValue": taxable,
         "taxAmountCurrency": cop,
-        "taxAmountValue": tax,
-        "taxSchemeId": F.when(bag, F.lit(cfg.bag_scheme_id)).otherwise(F.lit(cfg.vat_scheme_id)),
-        "taxSchemeName": F.when(bag, F.lit(cfg.bag_scheme_name)).otherwise(F.lit(cfg.vat_scheme_name)),
-        "taxPercent": fmt2(F.round(F.col("porcentaje"), 0)),
-        "baseUnitMeasureUnitCode": F.when(bag, F.lit(cfg.bag_unit_code)).otherwise(empty),
-        "baseUnitMeasureValue": F.when(bag, fmt2(qty)).otherwise(empty),
-        "perUnitAmoutCurrencyCode": F.when(bag, cop).otherwise(empty),
-        "perUnitAmoutValue": F.when(bag, fmt2(price)).otherwise(empty),
-        "amountValue": fmt2(disc),
+        "taxAmountValue": line_tax,
+        "taxSchemeId": iff(bag, _q(cfg.bag_scheme_id), _q(cfg.vat_scheme_id)),
+        "taxSchemeName": iff(bag, _q(cfg.bag_scheme_name), _q(cfg.vat_scheme_name)),
+        "taxPercent": _fmt("ROUND(porcentaje, 0)"),
+        "baseUnitMeasureUnitCode": iff(bag, _q(cfg.bag_unit_code), empty),
+        "baseUnitMeasureValue": iff(bag, _fmt("cantidad"), empty),
+        "perUnitAmoutCurrencyCode": iff(bag, cop, empty),
+        "perUnitAmoutValue": iff(bag, _fmt("precio"), empty),
+        "amountValue": _fmt("disc"),
         "amountAllowanceChargeCurrencyCode": cop,
-        "idAllowanceCharge": F.lit(cfg.line_allowance_id),
-        "chargeIndicator": F.lit(cfg.charge_indicator),
-        "allowaneChargeReasonCode": F.lit(cfg.line_allowance_reason_code),
-        "allowaneChargeReason": F.lit(cfg.line_allowance_reason),
-        "multiplierFactorNumeric": fmt2(percent_of(disc, gross, 2)),
+        "idAllowanceCharge": _q(cfg.line_allowance_id),
+        "chargeIndicator": _q(cfg.charge_indicator),
+        "allowaneChargeReasonCode": _q(cfg.line_allowance_reason_code),
+        "allowaneChargeReason": _q(cfg.line_allowance_reason),
+        "multiplierFactorNumeric": _fmt(percent),
         "baseAmountAllowanceChargeCurrencyCode": cop,
-        "baseAmountValue": fmt2(gross),
+        "baseAmountValue": _fmt("gross"),
     }
 
 
+def _kind_sql(cfg: InvoiceConfig) -> tuple[str, str]:
+    first = "substring(indicat3, 1, 1)"
+    own = f"COALESCE({first} RLIKE '^[0-9]$' AND {first} <> {_q(cfg.mandate_class)}, FALSE)"
+    mandate = f"COALESCE({first} = {_q(cfg.mandate_class)}, FALSE)"
+    return own, mandate
+
+
 def _invoice_lines(lines: DataFrame, mandate: bool, cfg: InvoiceConfig) -> DataFrame:
-    cols = _invoice_line_columns(mandate, cfg)
-    keep = is_mandate(F.col("indicat3"), cfg) if mandate else is_own(F.col("indicat3"), cfg)
-    return lines.filter(keep).select(*K, "line_number", *[cols[name].alias(name) for name in INVOICE_LINE_FIELDS])
+    fields = _invoice_line_sql(mandate, cfg)
+    own, mnd = _kind_sql(cfg)
+    return lines.filter(F.expr(mnd if mandate else own)).select(
+        *K, "line_number", *[F.expr(fields[name]).alias(name) for name in INVOICE_LINE_FIELDS])
 
 
 def own_invoice_lines(lines: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
@@ -228,12 +247,16 @@ def invoice_lines(lines: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
 
     Lines whose indicator starts with neither kind (null or not a digit) are left out.
     """
-    own = _invoice_line_columns(False, cfg)
-    mnd = _invoice_line_columns(True, cfg)
-    mandate = is_mandate(F.col("indicat3"), cfg)
-    return (lines.filter(mandate | is_own(F.col("indicat3"), cfg))
-            .select(*K, "line_number",
-                    *[F.when(mandate, mnd[name]).otherwise(own[name]).alias(name) for name in INVOICE_LINE_FIELDS]))
+    own_f, mnd_f = _invoice_line_sql(False, cfg), _invoice_line_sql(True, cfg)
+    own, mnd = _kind_sql(cfg)
+
+    def field(name: str) -> str:
+        if own_f[name] == mnd_f[name]:
+            return own_f[name]
+        return f"CASE WHEN {mnd} THEN {mnd_f[name]} ELSE {own_f[name]} END"
+
+    return lines.filter(F.expr(f"{own} OR {mnd}")).select(
+        *K, "line_number", *[F.expr(field(name)).alias(name) for name in INVOICE_LINE_FIELDS])
 
 
 def invoice_nested_lines(inv_lines: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
