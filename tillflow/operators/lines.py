@@ -242,6 +242,14 @@ def mandate_invoice_lines(lines: DataFrame, cfg: InvoiceConfig = DEFAULT) -> Dat
     return _invoice_lines(lines, True, cfg)
 
 
+def invoice_line_field_sql(cfg: InvoiceConfig = DEFAULT) -> list[str]:
+    """SQL of the 41 invoice-line fields for a line of either kind, in field order."""
+    own_f, mnd_f = _invoice_line_sql(False, cfg), _invoice_line_sql(True, cfg)
+    _, mnd = _kind_sql(cfg)
+    return [own_f[n] if own_f[n] == mnd_f[n] else f"CASE WHEN {mnd} THEN {mnd_f[n]} ELSE {own_f[n]} END"
+            for n in INVOICE_LINE_FIELDS]
+
+
 def invoice_lines(lines: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Own and third-party invoice lines in one schema, in one pass over the lines.
 
