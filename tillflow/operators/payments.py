@@ -101,6 +101,23 @@ def allowance_base(own: DataFrame, mandate: DataFrame) -> DataFrame:
             .select(*K, (F.col("_o.gross") + F.col("_m")).cast("decimal(18,2)").alias("base_amount_value")))
 
 
+def allowance_base_from_lines(lines: DataFrame, paid_keys: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+    """``allowance_base`` straight from consolidated lines, for K with own lines and a tender or mandate line."""
+    from tillflow.operators.lines import is_mandate, is_own, line_class
+    own = is_own(F.col("indicat3"), cfg)
+    mandate = is_mandate(F.col("indicat3"), cfg)
+    per_class = (lines.filter(own | mandate)
+                 .groupBy(*K, mandate.alias("_m"), line_class(F.col("indicat3")).alias("_c"))
+                 .agg(F.sum("gross").alias("_g")))
+    per_k = per_class.groupBy(*K).agg(
+        F.min(F.when(~F.col("_m"), F.struct("_c", "_g"))).alias("_o"),
+        F.sum(F.when(F.col("_m"), F.col("_g"))).alias("_mg"))
+    with_paid = per_k.join(paid_keys.withColumn("_paid", F.lit(True)), K, "left")
+    return (with_paid.filter(F.col("_o").isNotNull() & (F.col("_mg").isNotNull() | F.col("_paid").isNotNull()))
+            .select(*K, (F.col("_o._g") + F.coalesce(F.col("_mg"), F.lit(0))).cast("decimal(18,2)")
+                    .alias("base_amount_value")))
+
+
 def _allowance(base: DataFrame, maxima: DataFrame, column: str, cfg: InvoiceConfig, voucher: bool) -> DataFrame:
     top = F.col(column)
     positive = F.coalesce(top > 0, F.lit(False))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tillflow.operators import payments as pay
 from tillflow.session import new_run_dir
 from tillflow.sources import validation as val
 from tillflow.sources.tables import Sources
+from tillflow.streaming.tables import VersionedTable
 
 DEFAULT_AS_OF = dt.datetime(2026, 8, 15, 0, 0, 0)
 
@@ -55,12 +57,15 @@ def xml_document_current_state(spark: SparkSession, location: str, cfg: InvoiceC
     Invalid changes are quarantined beside it; readers see the new state only once
     its version is recorded, so the previous state is replaced atomically.
     """
-    changes = _changes(spark, location)
     run = new_run_dir(spark, "xml_document_current_state")
-    dc.document_change_rejects(changes, cfg).write.mode("overwrite").parquet(f"{run}/rejects")
-    from tillflow.streaming.tables import VersionedTable
+    classified = dc.classify_changes(_changes(spark, location), cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    rejects = classified.filter(F.col("reason").isNotNull()) \
+        .select("seq", "commit_id", "id_transaccion", "op", "reason").dropDuplicates(["seq"])
+    rejects.write.mode("overwrite").parquet(f"{run}/rejects")
     table = VersionedTable(spark, f"{run}/xml_documents")
-    table.publish(dc.xml_document_current_state(changes, cfg))
+    valid = classified.filter(F.col("reason").isNull()).drop("reason")
+    table.publish(dc.current_state(valid).select(*dc.DOC_COLUMNS))
+    classified.unpersist()
     return table.read()
 
 

@@ -107,11 +107,16 @@ def payment_means(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAU
 
 
 def _allowance_inputs(spark: SparkSession, location: str, cfg: InvoiceConfig):
+    """Allowance bases and the largest pseudo-tender entries, per K.
+
+    The consolidated lines are summed once per K and line kind/class, then once
+    per K (both steps reuse the lines' K partitioning), instead of computing own
+    and mandate totals separately.
+    """
     src = Sources(spark, location)
     lines = ln.line_tax_backout(ln.line_consolidation(src.pos_lines))
     payments = pay.keyed_payments(src.pos_payments)
-    mandate = tot.mandate_totals(lines, payments.select(*K), cfg)
-    base = pay.allowance_base(tot.own_totals(lines, cfg), mandate)
+    base = pay.allowance_base_from_lines(lines, payments.select(*K).distinct(), cfg)
     return base, pay.pseudo_tender_maxima(payments, cfg)
 
 
