@@ -5,10 +5,11 @@ import os
 import pytest
 
 import oracle
-from tillflow.plans import invoicing, invoicing_sql, reporting, reporting_sql
+from tillflow.plans import documents, documents_sql, invoicing, invoicing_sql, reporting, reporting_sql
 
 CASES = [(invoicing, name, sql) for name, sql in invoicing_sql.BY_QUERY.items()] + \
-        [(reporting, name, sql) for name, sql in reporting_sql.BY_QUERY.items()]
+        [(reporting, name, sql) for name, sql in reporting_sql.BY_QUERY.items()] + \
+        [(documents, name, sql) for name, sql in documents_sql.BY_QUERY.items()]
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
