@@ -15,12 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillflow.config import DEFAULT, InvoiceConfig
 from tillflow.operators import documents as dc
-from tillflow.streaming.tables import VersionedTable
+from tillflow import schemas
+from tillflow.streaming.tables import BucketedTable, VersionedTable
 
 STATE_COLUMNS = dc.DOC_COLUMNS + ["op", "seq", "commit_ts"]
+STATE_SCHEMA = StructType([schemas.DOCUMENT_CHANGES[c] for c in STATE_COLUMNS])
 
 
 def _trigger(writer, available_now: bool):
@@ -56,9 +59,15 @@ def merge_changes(previous: DataFrame | None, batch_valid: DataFrame) -> DataFra
 
 def state_stream(spark: SparkSession, changes: DataFrame, state_root: str, checkpoint: str,
                  counts_root: str | None = None, rejects_root: str | None = None, cfg: InvoiceConfig = DEFAULT,
-                 available_now: bool = True) -> StreamingQuery:
-    """Keep the document state (with tombstones) current; optionally also live counts per status."""
-    state = VersionedTable(spark, state_root)
+                 available_now: bool = True, buckets: int = 64) -> StreamingQuery:
+    """Keep the document state (with tombstones) current; optionally also live counts per status.
+
+    The state is bucketed by document id: a micro-batch reads and rewrites only
+    the buckets its changes fall into. Live counts are updated by difference:
+    the counts of the touched buckets' old rows are subtracted and those of their
+    new rows added, so the work per batch follows the batch, not the table.
+    """
+    state = BucketedTable(spark, state_root, "id_transaccion", STATE_SCHEMA, buckets)
     counts = VersionedTable(spark, counts_root) if counts_root else None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -67,20 +76,34 @@ def state_stream(spark: SparkSession, changes: DataFrame, state_root: str, check
             (classified.filter(F.col("reason").isNotNull())
              .select("seq", "commit_id", "id_transaccion", "op", "reason")
              .write.mode("overwrite").parquet(f"{rejects_root}/batch={batch_id:020d}"))
-        valid = classified.filter(F.col("reason").isNull()).drop("reason")
-        merged = merge_changes(state.read_before(batch_id), valid)
-        state.publish(merged, version=batch_id)
+        valid = classified.filter(F.col("reason").isNull()).drop("reason") \
+            .withColumn("bucket", state.bucket_of(F.col("id_transaccion")))
+        touched = sorted(r.bucket for r in valid.select("bucket").distinct().collect())
+        previous = state.read_before(batch_id, touched) if touched else None
+        merged = merge_changes(previous, valid).withColumn("bucket", state.bucket_of(F.col("id_transaccion")))
+        if touched:
+            state.publish(merged, touched, batch_id)
         if counts is not None:
-            live = state.read().filter(F.col("op") != "DELETE")
-            counts.publish(dc.document_status_counts(live), version=batch_id)
+            old = counts.read_before(batch_id)
+            parts = [] if old is None else [old.select("estado", "documents")]
+            if previous is not None:
+                parts.append(dc.document_status_counts(previous.filter(F.col("op") != "DELETE"))
+                             .select("estado", (-F.col("documents")).alias("documents")))
+            parts.append(dc.document_status_counts(merged.filter(F.col("op") != "DELETE")))
+            total = parts[0]
+            for p in parts[1:]:
+                total = total.unionByName(p)
+            total = total.groupBy("estado").agg(F.sum("documents").cast("bigint").alias("documents")) \
+                .filter(F.col("documents") != 0)
+            counts.publish(total, version=batch_id)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
-def live_documents(spark: SparkSession, state_root: str) -> DataFrame | None:
-    """The current document table from the latest state version (tombstones removed)."""
-    state = VersionedTable(spark, state_root).read()
+def live_documents(spark: SparkSession, state_root: str, buckets: int = 64) -> DataFrame | None:
+    """The current document table from the latest state (tombstones removed)."""
+    state = BucketedTable(spark, state_root, "id_transaccion", STATE_SCHEMA, buckets).read()
     if state is None:
         return None
     return state.filter(F.col("op") != "DELETE").select(*dc.DOC_COLUMNS)

@@ -13,7 +13,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 MANIFEST = StructType([StructField("version", LongType(), False)])
@@ -69,3 +69,54 @@ class VersionedTable:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self._folder(row[0]))
+
+
+class BucketedTable:
+    """A keyed table spread over hash buckets, where a write replaces only the buckets it touches.
+
+    Data lives in ``data/run=<version>/bucket=<b>``; a small manifest (a
+    ``VersionedTable`` of bucket and run) says which run holds each bucket's
+    current rows. Publishing writes the touched buckets under a new run and then
+    records a manifest version, so readers switch atomically and a replayed
+    version rewrites the same folders. Nothing earlier is rewritten or removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.schema = schema
+        self.buckets = buckets
+        self.manifest = VersionedTable(spark, f"{self.root}/_buckets")
+
+    def bucket_of(self, key_col) -> "F.Column":
+        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
+
+    def _data(self, manifest: DataFrame, buckets: list[int] | None) -> DataFrame:
+        full = StructType(list(self.schema.fields) + [StructField("run", LongType()), StructField("bucket", IntegerType())])
+        try:
+            data = self.spark.read.schema(full).parquet(f"{self.root}/data")
+        except AnalysisException:
+            return self.spark.createDataFrame([], full).drop("run")
+        if buckets is not None:
+            data = data.filter(F.col("bucket").isin(buckets))
+            manifest = manifest.filter(F.col("bucket").isin(buckets))
+        return data.join(F.broadcast(manifest), ["bucket", "run"], "left_semi").drop("run")
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        manifest = self.manifest.read()
+        return None if manifest is None else self._data(manifest, buckets)
+
+    def read_before(self, version: int, buckets: list[int] | None = None) -> DataFrame | None:
+        manifest = self.manifest.read_before(version)
+        return None if manifest is None else self._data(manifest, buckets)
+
+    def publish(self, rows: DataFrame, buckets: list[int], version: int) -> None:
+        """Replace ``buckets`` with ``rows`` (which carry a ``bucket`` column) as ``version``."""
+        rows.select(*[f.name for f in self.schema.fields], "bucket").write.mode("overwrite") \
+            .partitionBy("bucket").parquet(f"{self.root}/data/run={version}")
+        previous = self.manifest.read_before(version)
+        touched = self.spark.createDataFrame([(b, version) for b in buckets], "bucket int, run bigint")
+        merged = touched if previous is None else \
+            previous.filter(~F.col("bucket").isin(buckets)).unionByName(touched)
+        self.manifest.publish(merged, version=version)
