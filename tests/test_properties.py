@@ -60,3 +60,14 @@ def test_header_table_matches_documents(spark, location):
                       "documentoCliente", "lineCountNumeric", "allowanceTotalAmountValue"):
             assert obj.get(field) == row[field], (key, field)
     assert seen == {k: len(v) for k, v in docs.items()}
+
+
+def test_document_store_ids_continue_in_order(spark, data_dir):
+    from tillflow.plans import documents
+    loc = os.path.join(data_dir, "sf0.001")
+    rows = documents.json_document_store_append(spark, loc).collect()
+    stored_max = spark.read.parquet(f"{loc}/json_documents.parquet").agg(F.max("id_transaccion")).first()[0]
+    ordered = sorted(rows, key=lambda r: (r.fecha_pos, r.tienda_pos, r.terminal, r.transaccion))
+    assert [r.id_transaccion for r in ordered] == list(range(stored_max + 1, stored_max + 1 + len(rows)))
+    assert all(json.loads(r.json_texto) for r in rows)
+    assert all(len(r.terminal) == 4 and len(r.transaccion) == 4 for r in rows)

@@ -163,13 +163,19 @@ def document_time_to_accept(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) ->
 
 
 def documents_pending(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
-    """Live documents in status 0 or 2 whose last change is more than a day before the log's end."""
+    """Live documents in status 0 or 2 whose last change is more than a day before the log's end.
+
+    The log's end is one scalar (the greatest commit time), fetched first and
+    used as a literal.
+    """
     state = current_state(valid_changes(changes, cfg))
-    log_end = changes.agg(F.max("commit_ts").alias("log_end"))
-    return (state.filter(F.col("estado").isin(0, 2)).crossJoin(F.broadcast(log_end))
-            .filter(F.col("commit_ts") < F.col("log_end") - F.expr("INTERVAL 24 HOURS"))
-            .select("id_transaccion", "estado", F.col("commit_ts").alias("last_change_at"),
-                    F.expr("timestampdiff(HOUR, commit_ts, log_end)").cast("bigint").alias("hours_waiting")))
+    log_end = changes.agg(F.max("commit_ts")).first()[0]
+    end = F.lit(log_end).cast("timestamp_ntz")
+    pending = state.filter(F.col("estado").isin(0, 2) & (F.col("commit_ts") < end - F.expr("INTERVAL 24 HOURS")))
+    if log_end is None:
+        pending = pending.filter(F.lit(False))
+    return pending.select("id_transaccion", "estado", F.col("commit_ts").alias("last_change_at"),
+                          F.timestamp_diff("HOUR", F.col("commit_ts"), end).cast("bigint").alias("hours_waiting"))
 
 
 def document_rejection_reasons(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
@@ -261,18 +267,22 @@ def json_store_candidates(invoices: DataFrame, cfg: InvoiceConfig = DEFAULT) ->
 def assign_document_ids(accepted: DataFrame, stored: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Give accepted rows ids continuing after the stored maximum, in (date, store, till, txn) order.
 
-    Ids are the stored maximum, plus the rows of all earlier (date, store, till)
-    groups, plus the row number inside the group: only the small table of group
-    counts is ordered globally, the rows themselves are numbered per group.
+    An id is the stored maximum, plus the rows of all earlier business dates, plus
+    the rows of earlier (store, till) groups of the same date, plus the row number
+    inside the group. Only the per-date totals (one row per business date) are
+    ordered in a single window; groups are ordered per date and rows per group.
     """
+    base = stored.agg(F.max("id_transaccion")).first()[0] or 0
     group = ["fecha_pos", "tienda_pos", "terminal"]
-    base = stored.agg(F.coalesce(F.max("id_transaccion"), F.lit(0)).alias("_base"))
     counts = accepted.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    offsets = offsets.crossJoin(F.broadcast(base))
-    offsets = bounded_broadcast(offsets, cfg.broadcast_max_rows)
+    per_date = counts.groupBy("fecha_pos").agg(F.sum("_n").alias("_dn"))
+    date_offsets = per_date.select("fecha_pos", F.coalesce(F.sum("_dn").over(
+        Window.orderBy("fecha_pos").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_od"))
+    group_offsets = counts.select(*group, F.coalesce(F.sum("_n").over(
+        Window.partitionBy("fecha_pos").orderBy("tienda_pos", "terminal")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_og"))
+    offsets = group_offsets.join(bounded_broadcast(date_offsets, cfg.broadcast_max_rows), "fecha_pos", "inner")
     within = Window.partitionBy(*group).orderBy("transaccion", "json_texto")
     numbered = accepted.withColumn("_rn", F.row_number().over(within)).join(offsets, group, "inner")
-    return numbered.select((F.col("_base") + F.col("_offset") + F.col("_rn")).cast("bigint").alias("id_transaccion"),
-                           *JSON_STORE_COLUMNS[1:])
+    return numbered.select((F.lit(base) + F.col("_od") + F.col("_og") + F.col("_rn")).cast("bigint")
+                           .alias("id_transaccion"), *JSON_STORE_COLUMNS[1:])
