@@ -71,3 +71,13 @@ def test_document_store_ids_continue_in_order(spark, data_dir):
     assert [r.id_transaccion for r in ordered] == list(range(stored_max + 1, stored_max + 1 + len(rows)))
     assert all(json.loads(r.json_texto) for r in rows)
     assert all(len(r.terminal) == 4 and len(r.transaccion) == 4 for r in rows)
+
+
+def test_requested_transactions_equal_their_slice_of_the_bulk_run(spark, data_dir):
+    loc = os.path.join(data_dir, "sf0.001")
+    bulk = {tuple(r[:4]): r.json_texto for r in invoicing.invoice_json_batch(spark, loc).collect()}
+    picked = sorted(bulk)[::7]
+    requests = spark.createDataFrame([(d, s, str(int(t)), str(int(x))) for d, s, t, x in picked],
+                                     "fecha_pos string, almacen_pos string, terminal string, transaccion string")
+    some = {tuple(r[:4]): r.json_texto for r in invoicing.invoice_json_batch(spark, loc, requests=requests).collect()}
+    assert some == {k: bulk[k] for k in picked}

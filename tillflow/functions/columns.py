@@ -80,3 +80,22 @@ def backout(amount: Column, rate: Column) -> Column:
 def percent_of(part: Column, whole: Column, scale: int) -> Column:
     """``round(part / whole * 100, scale)``; null when ``whole`` is zero."""
     return F.round(F.try_divide(part.cast("decimal(24,4)") * F.lit(100), whole.cast("decimal(24,4)")), scale)
+
+
+def txn_select(df, till: str, txn: str, requests=None, max_broadcast_rows: int = 2_000_000):
+    """Rows of a POS relation whose normalised transaction key is in ``requests`` (all rows when None).
+
+    ``requests`` holds ``fecha_pos``, ``almacen_pos``, ``terminal`` and
+    ``transaccion`` in any digit width; both sides are normalised before the
+    semi-join, so '1', '001' and '0001' name the same till. The relation keeps its
+    own columns and spelling.
+    """
+    if requests is None:
+        return df
+    from tillflow.functions.joins import bounded_broadcast
+
+    wanted = requests.select("fecha_pos", "almacen_pos", padded_number("terminal", 3).alias("_t"),
+                             padded_number("transaccion", 4).alias("_x")).distinct()
+    keyed = df.withColumn("_t", padded_number(till, 3)).withColumn("_x", padded_number(txn, 4))
+    return keyed.join(bounded_broadcast(wanted, max_broadcast_rows), ["fecha_pos", "almacen_pos", "_t", "_x"],
+                      "left_semi").drop("_t", "_x")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT, InvoiceConfig
-from tillflow.functions.columns import K
+from tillflow.functions.columns import K, txn_select
 from tillflow.operators import fiscal as fis
 from tillflow.operators import invoice as inv
 from tillflow.operators import lines as ln
@@ -151,14 +151,21 @@ def invoice_header(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFA
     return inv.invoice_header(inv.parts_from_sources(Sources(spark, location), cfg), cfg)
 
 
-def invoice_json_batch(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+def invoice_json_batch(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT,
+                       requests: DataFrame | None = None) -> DataFrame:
     """Every invoiceable transaction's electronic invoice as nested JSON text.
 
-    ``tillflow.operators.invoice.write_invoices`` writes the result partitioned by
-    business date.
+    With ``requests`` (a DataFrame of transaction keys), only those transactions
+    are invoiced: the three facts are semi-joined to the keys before anything
+    else. ``tillflow.operators.invoice.write_invoices`` writes the result
+    partitioned by business date.
     """
-    docs = inv.invoice_json(inv.parts_from_sources(Sources(spark, location), cfg), cfg)
-    return docs.select(*K, "prefijo", "consecutivo", "json_texto")
+    src = Sources(spark, location)
+    parts = inv.build_parts(txn_select(src.pos_lines, "term", "trx", requests),
+                            txn_select(src.pos_payments, "terminal", "transaccion", requests),
+                            txn_select(src.fiscal_serials, "nro_terminal", "nro_transaccion", requests),
+                            src.products, src.stores, src.payment_methods, cfg)
+    return inv.invoice_json(parts, cfg).select(*K, "prefijo", "consecutivo", "json_texto")
 
 
 def transaction_keys(spark: SparkSession, location: str) -> DataFrame:
