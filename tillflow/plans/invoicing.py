@@ -143,7 +143,7 @@ def store_profile(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAU
 
 def invoice_monetary_totals(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Combined tax, base, inclusive, payable and allowance totals per document object."""
-    return inv.invoice_monetary_totals(inv.parts_from_sources(Sources(spark, location), cfg))
+    return inv.invoice_monetary_totals(inv.parts_from_sources(Sources(spark, location), cfg), cfg)
 
 
 def invoice_header(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
