@@ -34,12 +34,6 @@ def with_key(df, till: str, txn: str):
     )
 
 
-def right_padded(col: Column, width: int, fill: str = "0") -> Column:
-    """Last ``width`` characters of ``fill * width + col``: left-pads and keeps the right end."""
-    s = F.concat(F.lit(fill * width), col)
-    return F.substring(s, -width, width)
-
-
 def last_chars(col: Column, n: int) -> Column:
     """The last ``n`` characters (all of them when shorter); null stays null."""
     return F.when(F.length(col) <= n, col).otherwise(F.substring(col, -n, n))
@@ -77,11 +71,6 @@ def backout(amount: Column, rate: Column) -> Column:
     return F.round(F.try_divide(num, den), 2).cast("decimal(18,2)")
 
 
-def percent_of(part: Column, whole: Column, scale: int) -> Column:
-    """``round(part / whole * 100, scale)``; null when ``whole`` is zero."""
-    return F.round(F.try_divide(part.cast("decimal(24,4)") * F.lit(100), whole.cast("decimal(24,4)")), scale)
-
-
 def txn_select(df, till: str, txn: str, requests=None, max_broadcast_rows: int = 2_000_000):
     """Rows of a POS relation whose normalised transaction key is in ``requests`` (all rows when None).
 

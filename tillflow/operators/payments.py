@@ -94,15 +94,9 @@ def pseudo_tender_maxima(payments: DataFrame, cfg: InvoiceConfig = DEFAULT) -> D
                                     F.max(F.when(voucher, F.col("valor"))).alias("max_voucher"))
 
 
-def allowance_base(own: DataFrame, mandate: DataFrame) -> DataFrame:
-    """Per K with own lines and a mandate row: own gross of the lowest own class plus mandate gross."""
-    lowest = own.groupBy(*K).agg(F.min(F.struct("own_class", "gross")).alias("_o"))
-    return (lowest.join(mandate.select(*K, F.col("gross").alias("_m")), K, "inner")
-            .select(*K, (F.col("_o.gross") + F.col("_m")).cast("decimal(18,2)").alias("base_amount_value")))
-
-
 def allowance_base_from_lines(lines: DataFrame, paid_keys: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
-    """``allowance_base`` straight from consolidated lines, for K with own lines and a tender or mandate line."""
+    """Allowance base per K with own lines and a tender or mandate line: gross of the lowest own class
+    plus mandate gross, from consolidated lines in two aggregations that keep the lines' K partitioning."""
     from tillflow.operators.lines import is_mandate, is_own, line_class
     own = is_own(F.col("indicat3"), cfg)
     mandate = is_mandate(F.col("indicat3"), cfg)
@@ -147,23 +141,3 @@ def expense_discount(base: DataFrame, maxima: DataFrame, cfg: InvoiceConfig = DE
 def change_voucher(base: DataFrame, maxima: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """The second invoice allowance: the largest positive voucher entry (id '02'), else the default (id '2')."""
     return _allowance(base, maxima, "max_voucher", cfg, voucher=True)
-
-
-def allowance_array(expense: DataFrame, voucher: DataFrame) -> DataFrame:
-    """Per K, the invoice's ``allowanceCharge`` array (expense first) and its total amount."""
-
-    def element(df, order):
-        return df.select(*K, F.lit(order).alias("_o"), F.struct(
-            F.col("amount_value").alias("amountValue"), F.col("base_amount_value").alias("baseAmountValue"),
-            F.col("id_allowance_charge").alias("idAllowanceCharge"),
-            F.col("charge_indicator").alias("chargeIndicator"),
-            F.col("reason_code").alias("allowaneChargeReasonCode"), F.col("reason").alias("allowaneChargeReason"),
-            F.col("multiplier_factor_numeric").alias("multiplierFactorNumeric"),
-            F.col("amount_currency").alias("amountAllowanceChargeCurrencyCode"),
-            F.col("base_currency").alias("baseAmountAllowanceChargeCurrencyCode")).alias("_e"))
-
-    both = element(expense, 0).unionByName(element(voucher, 1))
-    return (both.groupBy(*K)
-            .agg(F.sort_array(F.collect_list(F.struct("_o", "_e"))).alias("_a"),
-                 F.sum(F.col("_e.amountValue")).cast("decimal(18,2)").alias("allowance_total"))
-            .select(*K, F.transform("_a", lambda x: x["_e"]).alias("allowanceCharge"), "allowance_total"))
