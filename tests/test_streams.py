@@ -78,3 +78,19 @@ def test_invoice_stream_and_incremental_equal_batch(spark, data_dir, scratch):
     out = si.read_incremental(spark, f"{scratch}/inc")
     assert out.filter(F.col("fecha_pos") == day).count() == 0
     assert out.count() == len([r for r in want if r[0] != day])
+
+
+def test_tender_totals_stream_equals_batch(spark, data_dir, scratch):
+    location = os.path.join(data_dir, "odd")
+    pays = spark.read.parquet(f"{location}/pos_payments.parquet")
+    source = f"{scratch}/pos_payments"
+    _split(pays, source, 3)
+    stream = spark.readStream.schema(pays.schema).option("maxFilesPerTrigger", "1") \
+        .option("recursiveFileLookup", "true").parquet(source)
+    rows = with_key(stream.withColumn("_t", F.col("terminal")).withColumn("_x", F.col("transaccion")), "_t", "_x")
+    group = ["fecha_pos", "almacen_pos", "medio_pago"]
+    for q in ss.group_totals_streams(spark, rows, group, {"amount": "valor"}, f"{scratch}/out", "entries"):
+        q.awaitTermination()
+    got = ss.read_group_totals(spark, f"{scratch}/out", group).select(*group, "entries", "amount", "transactions")
+    want = reporting.tender_mix_daily(spark, location)
+    assert oracle.spark_rows(got) == oracle.spark_rows(want.select(*got.columns))
