@@ -100,7 +100,8 @@ def xml_document_current_state(changes: DataFrame, cfg: InvoiceConfig = DEFAULT)
 
 def document_state_as_of(changes: DataFrame, as_of: dt.datetime, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """The document table as it stood at ``as_of``: only changes committed by then count."""
-    counted = valid_changes(changes, cfg).filter(F.col("commit_ts") <= F.lit(as_of).cast("timestamp_ntz"))
+    as_of_ntz = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    counted = valid_changes(changes, cfg).filter(F.col("commit_ts") <= as_of_ntz)
     return current_state(counted).select(*DOC_COLUMNS)
 
 
@@ -170,7 +171,7 @@ def documents_pending(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataF
     """
     state = current_state(valid_changes(changes, cfg))
     log_end = changes.agg(F.max("commit_ts")).first()[0]
-    end = F.lit(log_end).cast("timestamp_ntz")
+    end = F.lit(None if log_end is None else log_end.isoformat(sep=" ")).cast("timestamp_ntz")
     pending = state.filter(F.col("estado").isin(0, 2) & (F.col("commit_ts") < end - F.expr("INTERVAL 24 HOURS")))
     if log_end is None:
         pending = pending.filter(F.lit(False))
