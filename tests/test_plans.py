@@ -25,3 +25,13 @@ def test_report_scan_prunes_columns(spark, data_dir):
     plan = _plan(reporting.vat_by_rate_daily(spark, os.path.join(data_dir, "sf0.001")))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "remision" not in scan and "precio" not in scan
+
+
+def test_invoice_shuffles_each_fact_once(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(invoicing.invoice_json_batch(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # sale lines, tenders and serials are each hash-partitioned on the transaction key once
+    assert plan.count("Exchange hashpartitioning") <= 3
