@@ -94,3 +94,27 @@ def test_tender_totals_stream_equals_batch(spark, data_dir, scratch):
     got = ss.read_group_totals(spark, f"{scratch}/out", group).select(*group, "entries", "amount", "transactions")
     want = reporting.tender_mix_daily(spark, location)
     assert oracle.spark_rows(got) == oracle.spark_rows(want.select(*got.columns))
+
+
+def test_invoice_stream_takes_files_in_any_split_and_never_repeats(spark, data_dir, scratch):
+    location = os.path.join(data_dir, "sf0.001")
+    src = Sources(spark, location)
+    want = oracle.spark_rows(invoicing.invoice_json_batch(spark, location))
+    dims = {n: getattr(src, n) for n in si.DIMENSIONS}
+    keys = {"pos_lines": "trx", "pos_payments": "transaccion", "fiscal_serials": "nro_transaccion"}
+
+    def read():
+        streams = {n: spark.readStream.schema(getattr(src, n).schema).option("recursiveFileLookup", "true")
+                   .parquet(f"{scratch}/in/{n}") for n in si.FACTS}
+        si.invoice_stream(spark, streams, dims, f"{scratch}/out").awaitTermination()
+        si.flush_open_dates(spark, dims, f"{scratch}/out")
+        return oracle.spark_rows(si.read_stream_invoices(spark, f"{scratch}/out").select(
+            "fecha_pos", "almacen_pos", "terminal", "transaccion", "prefijo", "consecutivo", "json_texto"))
+
+    for half in (0, 1):  # every date has transactions in both deliveries, each in several files
+        for name, txn in keys.items():
+            part = getattr(src, name).where(F.col(txn).cast("int") % 2 == half)
+            part.repartition(4).write.parquet(f"{scratch}/in/{name}/{half}")
+        got = read()
+    assert got == want
+    assert read() == want
