@@ -7,7 +7,7 @@ shingle of their prefixes are compared first, then their members are verified.
 Shingles that only one class holds can't link anything. Leaving them out makes
 prefixes short and shows early which classes have no partner at all, and members are
 first compared with the most typical class around them. Only what that leaves apart
-is paired up, so thousands of near copies don't become millions of pairs.
+is paired up, where sizes, cores and bit marks allow a link, so thousands of near copies don't become millions of pairs.
 """
 
 from __future__ import annotations
@@ -42,6 +42,12 @@ def _identity(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """1,024 bits, each telling whether an odd number of shingles falls on it."""
+    odd = np.bincount(shingles & 1023, minlength=1024) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def least_common(size: Column | int, percent: int):
     """Fewest shingles that a set of ``size`` shares with any similar set."""
     if isinstance(size, int):
@@ -78,26 +84,29 @@ def _with_partner(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _cores(docs: DataFrame, reps: DataFrame, width: int, percent: int) -> DataFrame:
-    """(``set_id``, ``n``, ``core``): shingles that other classes hold too, where they suffice for a link."""
+    """(``set_id``, ``n``, ``marks``, ``core``) of classes whose core can carry a link.
+
+    The core of a set is what other classes hold too.
+    """
     def make():
         sets = ShingleSets(width)
 
         def step(rows):
             made = [(k, x) for k, x in zip(rows["set_id"], map(sets.of, rows["text"])) if _identity(x) == k]
-            return {"set_id": [k for k, _ in made], "shingles": [x for _, x in made]}
+            return {"set_id": [k for k, _ in made], "shingles": [x for _, x in made], "marks": [_marks(x) for _, x in made]}
         return step
 
     few = reps.select("rep", "set_id")
     if few.count() <= 1_000_000:  # 16 MB; larger lists are joined by shuffling
         few = F.broadcast(few)
     texts = docs.join(few, F.col("doc_id") == F.col("rep")).select("set_id", "text")
-    whole = written(map_rows(texts, make, "set_id long, shingles array<long>"), "jaccard")
+    whole = written(map_rows(texts, make, "set_id long, shingles array<long>, marks array<long>"), "jaccard")
     own = (whole.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
            .agg(F.min("set_id").alias("_id"), F.max("set_id").alias("other")).where("_id = other")
            .groupBy("_id").agg(F.collect_list("shingle").alias("own")))
     core = F.when(F.col("own").isNull(), F.col("shingles")).otherwise(F.array_except("shingles", "own"))
     return whole.join(own, F.col("set_id") == F.col("_id"), "left").select(
-        "set_id", F.size("shingles").alias("n"), core.alias("core")).where(
+        "set_id", F.size("shingles").alias("n"), "marks", core.alias("core")).where(
         F.size("core") >= least_common(F.col("n"), percent))
 
 
@@ -107,11 +116,24 @@ def _possible(n1: str, c1: str, n2: str, c2: str, percent: int) -> Column:
     return least * (100 + percent) >= n * percent
 
 
+def _allowed(percent: int) -> Column:
+    """Whether ``set_id`` and ``set_id2`` can be similar by their sizes, cores and marks.
+
+    Every bit in which marks differ is a shingle that one of the sets lacks.
+    """
+    differ = sum((F.bit_count(F.col("marks")[k].bitwiseXOR(F.col("marks2")[k])) for k in range(16)), F.lit(0))
+    return _possible("n", "c", "n2", "c2", percent) & (
+        differ * (100 + percent) <= (F.col("n") + F.col("n2")) * (100 - percent))
+
+
 def _verified(pairs: DataFrame, cores: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of classes that really are similar."""
     one = cores.select(F.col("set_id").alias("a"), F.col("n").alias("_n"), F.col("core").alias("_core"))
     two = cores.select(F.col("set_id").alias("b"), F.col("n").alias("_m"), F.col("core").alias("_other"))
     common = F.size(F.array_intersect("_core", "_other"))
+    pairs = written(pairs, "jaccard")
+    if pairs.count() <= 500_000:  # 8 MB go to the cores; with more, cores are shuffled to the pairs
+        pairs = F.broadcast(pairs)
     return pairs.join(one, "a").join(two, "b").where(
         common * 100 >= (F.col("_n") + F.col("_m") - common) * percent).select("a", "b")
 
@@ -120,12 +142,12 @@ def _links(cores: DataFrame, percent: int) -> DataFrame:
     """(``node``, ``component``) of the classes that are linked with others."""
     size = F.size("core")
     prefix = F.slice("core", F.lit(1), (size - least_common(F.col("n"), percent) + 1).cast("int"))
-    sets = cores.select("set_id", "n", size.alias("c"), prefix.alias("prefix"))
+    sets = cores.select("set_id", "n", size.alias("c"), "marks", prefix.alias("prefix"))
     typical = F.max_by("set_id", F.struct("c", "set_id"))
     groups = written(sets.groupBy("n", "prefix").agg(typical.alias("group"), F.max("c").alias("c")), "jaccard")
     members = written(sets.join(groups.select(F.col("n").alias("_n"), F.col("prefix").alias("_p"), "group"),
                                 (F.col("n") == F.col("_n")) & (F.col("prefix") == F.col("_p")))
-                      .select("set_id", "n", "c", "group"), "jaccard")
+                      .select("set_id", "n", "c", "marks", "group"), "jaccard")
     shingles = groups.select("group", "n", "c", F.explode("prefix").alias("shingle"))
 
     # Compare members with their group's most typical class, and that one with the most typical around it.
@@ -136,25 +158,40 @@ def _links(cores: DataFrame, percent: int) -> DataFrame:
         F.col("centre.c").alias("c2")).where((F.col("a") != F.col("b")) & _possible("n", "c", "n2", "c2", percent))
         .select("a", "b").distinct())
     inside = members.where("set_id != group").select(F.col("set_id").alias("a"), F.col("group").alias("b"))
-    found = components(_verified(inside.union(around), cores, percent))
-
-    # Pair up what shares a shingle and is still apart: groups first, then their members.
-    labelled = written(members.join(found, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", "n", "c", "group", F.coalesce("component", "set_id").alias("label")), "jaccard")
-    parts = labelled.groupBy("group", "label", "n").agg(F.max("c").alias("c"))
-    spread = shingles.select("group", "shingle").join(parts, "group")
-    mixed = spread.groupBy("shingle").agg(F.min("label").alias("_l"), F.max("label").alias("_h")).where("_l < _h").select("shingle")
-    spread = written(spread.join(mixed, "shingle"), "jaccard")
-    other = spread.select("shingle", *[F.col(k).alias(f"{k}2") for k in ("group", "label", "n", "c")])
-    apart = spread.join(other, "shingle").where((F.col("label") < F.col("label2")) & _possible("n", "c", "n2", "c2", percent)
-                                                ).select("group", "label", "group2", "label2").distinct()
-    second = labelled.select(*[F.col(k).alias(f"{k}2") for k in labelled.columns])
-    pairs = (apart.join(labelled, ["group", "label"]).join(second, ["group2", "label2"])
-             .where(_possible("n", "c", "n2", "c2", percent)))
+    edges = written(_verified(inside.union(around), cores, percent), "jaccard")
+
+    rows = written(shingles.select("group", "shingle").join(members, "group").drop("group"), "jaccard")
+    about = ("set_id", "n", "c", "marks")
+
+    def apart() -> tuple[DataFrame, DataFrame]:
+        """The component of every class so far, and the rows of shingles that more than one component has."""
+        found = components(edges)
+        labelled = written(members.join(found, F.col("set_id") == F.col("node"), "left").select(
+            "set_id", F.coalesce("component", "set_id").alias("label")), "jaccard")
+        spread = rows.join(labelled, "set_id")
+        mixed = spread.groupBy("shingle").agg(F.min("label").alias("_l"), F.max("label").alias("_h")).where("_l < _h")
+        return labelled, written(spread.join(mixed.select("shingle"), "shingle"), "jaccard")
+
+    # Components around different centres often touch: try one member of each, another for every shingle they share.
+    _, spread = apart()
+    tried = spread.groupBy("shingle", "label").agg(
+        F.min_by(F.struct(*about), F.xxhash64("set_id", "shingle")).alias("one"), F.count("*").alias("times"))
+    largest = tried.groupBy("shingle").agg(F.max_by("one", F.struct("times", "label")).alias("two"))
+    tries = tried.join(largest, "shingle").select(
+        *[F.col(f"one.{k}").alias(k) for k in about], *[F.col(f"two.{k}").alias(f"{k}2") for k in about]).where(
+        (F.col("set_id") != F.col("set_id2")) & _allowed(percent))
+    edges = written(edges.union(_verified(tries.select(F.col("set_id").alias("a"), F.col("set_id2").alias("b")).distinct(),
+                                          cores, percent)), "jaccard")
+
+    # Pair up the members of groups that share a shingle and are still apart.
+    labelled, spread = apart()
+    other = spread.select("shingle", *[F.col(k).alias(f"{k}2") for k in (*about, "label")])
+    pairs = spread.join(other, "shingle").where((F.col("label") < F.col("label2")) & _allowed(percent)).select(
+        "set_id", "set_id2").distinct()
     late = written(_verified(pairs.select(F.col("set_id").alias("a"), F.col("set_id2").alias("b")), cores, percent), "jaccard")
     if late.isEmpty():
         return labelled.select(F.col("set_id").alias("node"), F.col("label").alias("component"))
-    names = labelled.select("set_id", "label")
+    names = labelled
     joined = components(late.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b").select(
         F.col("x").alias("a"), F.col("y").alias("b")))
     return names.join(joined, F.col("label") == F.col("node"), "left").select(
