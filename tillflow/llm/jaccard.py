@@ -55,27 +55,45 @@ def least_common(size: Column | int, percent: int):
     return F.ceil(size * percent / F.lit(100))
 
 
-def _heads(width: int, percent: int):
-    """Size and identity of each set, and its smallest shingles: its prefix and a tenth more."""
+def _head(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The smallest shingles of a set: its prefix and a tenth of the set more."""
+    return shingles[:len(shingles) - least_common(len(shingles), percent) + 1 + len(shingles) // 10]
+
+
+def _summaries(width: int, percent: int):
+    """Size and identity of each document's set, and the size of its head."""
+    sets = ShingleSets(width)
+
+    def step(rows):
+        made = [sets.of(t) for t in rows["text"]]
+        return {"doc_id": rows["doc_id"], "n": [len(x) for x in made], "set_id": list(map(_identity, made)),
+                "head": [len(_head(x, percent)) for x in made]}
+    return step
+
+
+def _head_shingles(width: int, percent: int):
+    """One row per shingle of each head."""
     sets = ShingleSets(width)
 
     def step(rows):
         made = [sets.of(t) for t in rows["text"]]
-        return {"doc_id": rows["doc_id"], "n": [len(x) for x in made],
-                "set_id": list(map(_identity, made)),
-                "head": [x[:len(x) - least_common(len(x), percent) + 1 + len(x) // 10] for x in made]}
+        heads = [_head(x, percent) for x in made]
+        return {"set_id": np.repeat(np.array(list(map(_identity, made)), np.int64), [len(x) for x in heads]),
+                "shingle": np.concatenate(heads) if heads else np.empty(0, np.int64)}
     return step
 
 
-def _with_partner(members: DataFrame, percent: int) -> DataFrame:
+def _with_partner(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """One document (``rep``) of each class that may be similar to another class.
 
     Of two similar sets, the one whose head ends first shares all of its head but what the
     other lacks: over a tenth of its size. So a class needs that many shingles (by the
-    size of the smaller set) that other heads hold too.
+    size of the smaller set) that other heads hold too. Heads are hashed anew here: that
+    costs less than a table of them, which would be as large as the texts.
     """
-    classes = members.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("rep"), F.max(F.size("head")).alias("head"))
-    alone = (members.select("set_id", F.explode("head").alias("shingle")).groupBy("shingle")
+    classes = members.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("rep"), F.max("head").alias("head"))
+    heads = map_rows(docs.select("text"), lambda: _head_shingles(width, percent), "set_id long, shingle long")
+    alone = (heads.groupBy("shingle")
              .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other")).where("set_id = other")
              .groupBy(F.col("set_id").alias("_id")).agg(F.count("*").alias("alone")))
     shared = F.col("head") - F.coalesce("alone", F.lit(0))
@@ -207,9 +225,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     Shingles and sets are told apart by 64-bit hashes. Rows without a ``doc_id`` get the
     component of their text, which is null if only such rows are in it.
     """
-    members = written(map_rows(docs.select("doc_id", "text"), lambda: _heads(width, percent),
-                               "doc_id long, n int, set_id long, head array<long>"), "jaccard")
-    reps = written(_with_partner(members, percent).where("rep is not null"), "jaccard")
+    members = written(map_rows(docs.select("doc_id", "text"), lambda: _summaries(width, percent),
+                               "doc_id long, n int, set_id long, head int"), "jaccard")
+    reps = written(_with_partner(docs, members, width, percent).where("rep is not null"), "jaccard")
     cores = written(_cores(docs, reps, width, percent), "jaccard")
     linked = _links(cores, percent).distinct()
     sets = members.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
