@@ -10,7 +10,7 @@ def _plan(df):
 
 
 def test_invoice_plan_has_no_cartesian_or_python(spark, data_dir):
-    plan = _plan(invoicing.invoice_json_batch(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(invoicing.invoice_documents(spark, os.path.join(data_dir, "sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "EvalPython" not in plan
 
@@ -28,9 +28,10 @@ def test_report_scan_prunes_columns(spark, data_dir):
 
 
 def test_invoice_shuffles_each_fact_once(spark, data_dir):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Between the sizes of the largest dimension and the smallest fact.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "150k")
     try:
-        plan = _plan(invoicing.invoice_json_batch(spark, os.path.join(data_dir, "sf0.001")))
+        plan = _plan(invoicing.invoice_documents(spark, os.path.join(data_dir, "sf0.1")))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # sale lines, tenders and serials are each hash-partitioned on the transaction key once

@@ -64,8 +64,6 @@ class InvoiceConfig:
     prefix_max: int = 4
     number_max: int = 10
     short_field_max: int = 4
-    # Largest dimension (rows) that is broadcast to every task; bigger ones are shuffled.
-    broadcast_max_rows: int = 2_000_000
 
 
 DEFAULT = InvoiceConfig()

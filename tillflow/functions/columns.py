@@ -71,7 +71,7 @@ def backout(amount: Column, rate: Column) -> Column:
     return F.round(F.try_divide(num, den), 2).cast("decimal(18,2)")
 
 
-def txn_select(df, till: str, txn: str, requests=None, max_broadcast_rows: int = 2_000_000):
+def txn_select(df, till: str, txn: str, requests=None):
     """Rows of a POS relation whose normalised transaction key is in ``requests`` (all rows when None).
 
     ``requests`` holds ``fecha_pos``, ``almacen_pos``, ``terminal`` and
@@ -81,10 +81,7 @@ def txn_select(df, till: str, txn: str, requests=None, max_broadcast_rows: int =
     """
     if requests is None:
         return df
-    from tillflow.functions.joins import bounded_broadcast
-
     wanted = requests.select("fecha_pos", "almacen_pos", padded_number("terminal", 3).alias("_t"),
                              padded_number("transaccion", 4).alias("_x")).distinct()
     keyed = df.withColumn("_t", padded_number(till, 3)).withColumn("_x", padded_number(txn, 4))
-    return keyed.join(bounded_broadcast(wanted, max_broadcast_rows), ["fecha_pos", "almacen_pos", "_t", "_x"],
-                      "left_semi").drop("_t", "_x")
+    return keyed.join(wanted, ["fecha_pos", "almacen_pos", "_t", "_x"], "left_semi").drop("_t", "_x")

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT, InvoiceConfig
 from tillflow.functions.columns import K, padded_number
-from tillflow.functions.joins import bounded_broadcast
 
 DOC_COLUMNS = ["id_transaccion", "prefijo", "numero", "xml_texto", "xml_cufe", "xml_qr", "fecha_pos", "transaccion",
                "terminal", "tienda_pos", "estado", "observaciones", "fecha_proceso"]
@@ -26,18 +26,24 @@ OPS = ("INSERT", "UPDATE", "DELETE")
 
 
 def well_formed_xml(col: Column) -> Column:
-    """True when the text parses as one XML document.
+    """True when the text is one well-formed XML document, by a standard parser; null is not.
 
-    Spark's XML reader flags unclosed, mis-nested or truncated documents as corrupt;
-    the second test requires the text to end by closing its root element (or with
-    a self-closed root), which catches content trailing after the root.
+    Spark's own XML functions accept text around or after the root element, so the text
+    goes to the parser in Arrow batches. Nothing outside the text is ever read.
     """
-    parsed = F.from_xml(col, "_p string, _corrupt string",
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    root = F.regexp_extract(col, r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--.*?-->\s*)*<([A-Za-z_][\w.:-]*)", 1)
-    closes = F.rlike(col, F.concat(F.lit("</"), root, F.lit(r"\s*>\s*$"))) | \
-        col.rlike(r"^\s*(?:<\?xml[^>]*\?>\s*)?<[A-Za-z_][^<>]*/>\s*$")
-    return col.isNotNull() & parsed["_corrupt"].isNull() & (root != "") & closes
+    @F.pandas_udf("boolean")
+    def parses(texts: pd.Series) -> pd.Series:
+        from xml.parsers import expat
+
+        def one(text):
+            try:
+                return text is not None and bool(expat.ParserCreate().Parse(text, True))
+            except (expat.ExpatError, UnicodeEncodeError):
+                return False
+
+        return pd.Series([one(text) for text in texts], dtype=bool)
+
+    return parses(col)
 
 
 def change_reason(cfg: InvoiceConfig = DEFAULT) -> Column:
@@ -78,19 +84,24 @@ def document_change_rejects(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) ->
     return once_per_seq(bad.select("seq", "commit_id", "id_transaccion", "op", "reason"))
 
 
-def current_state(valid: DataFrame) -> DataFrame:
+def current_state(valid: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Apply valid changes: per document the change with the greatest seq wins; a winning DELETE removes it.
 
-    ``max_by`` is combined map-side, so a document with a huge history is reduced
-    before the shuffle; copies of one change carry equal rows, so they cannot
-    disagree.
+    Gives ``id_transaccion`` and ``columns`` (all document columns by default). Only these
+    are shuffled, so a count doesn't move the XML texts. ``max_by`` is combined map-side,
+    so a document with a huge history is reduced before the shuffle; copies of one
+    change carry equal rows, so they cannot disagree.
     """
-    row = F.struct(*[F.col(c) for c in DOC_COLUMNS], F.col("op"), F.col("seq"), F.col("commit_ts"))
-    winners = valid.groupBy("id_transaccion").agg(F.max_by(row, F.col("seq")).alias("_w"))
-    return (winners.select(*[F.col("_w." + c).alias(c) for c in DOC_COLUMNS],
-                           F.col("_w.op").alias("_op"), F.col("_w.seq").alias("seq"),
-                           F.col("_w.commit_ts").alias("commit_ts"))
-            .filter(F.col("_op") != "DELETE").drop("_op"))
+    carried = [c for c in (DOC_COLUMNS if columns is None else columns) if c != "id_transaccion"]
+    winners = valid.groupBy("id_transaccion").agg(
+        F.max_by(F.struct(F.col("op").alias("_op"), *carried), F.col("seq")).alias("_w"))
+    return winners.filter(F.col("_w._op") != "DELETE").select("id_transaccion", *[F.col("_w." + c).alias(c) for c in carried])
+
+
+def document_history(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+    """Valid changes once per seq without the wide columns, partitioned by document."""
+    return (valid_changes(changes, cfg).select("id_transaccion", "seq", "op", "estado", "commit_ts", "observaciones")
+            .repartition("id_transaccion").dropDuplicates(["id_transaccion", "seq"]))
 
 
 def xml_document_current_state(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
@@ -144,23 +155,44 @@ def document_status_counts(state: DataFrame) -> DataFrame:
 
 
 def document_time_to_accept(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
-    """Per document: time from its first insert to the first later status-1 update, and rejections between."""
-    valid = once_per_seq(valid_changes(changes, cfg)).select("id_transaccion", "seq", "op", "estado", "commit_ts")
-    inserted = (valid.filter(F.col("op") == "INSERT").groupBy("id_transaccion")
-                .agg(F.min_by(F.struct("seq", "commit_ts"), F.col("seq")).alias("_i"))
-                .select("id_transaccion", F.col("_i.seq").alias("_iseq"), F.col("_i.commit_ts").alias("inserted_at")))
-    updates = valid.filter(F.col("op") == "UPDATE").join(inserted, "id_transaccion", "inner") \
-        .filter(F.col("seq") > F.col("_iseq"))
-    accepted = (updates.filter(F.col("estado") == 1).groupBy("id_transaccion")
-                .agg(F.min_by(F.struct("seq", "commit_ts"), F.col("seq")).alias("_a"))
-                .select("id_transaccion", F.col("_a.seq").alias("_aseq"), F.col("_a.commit_ts").alias("accepted_at")))
-    rejections = (updates.filter(F.col("estado") == 7).join(accepted, "id_transaccion", "inner")
-                  .filter(F.col("seq") < F.col("_aseq"))
-                  .groupBy("id_transaccion").agg(F.count(F.lit(1)).alias("rejections_before")))
-    return (inserted.join(accepted, "id_transaccion", "inner").join(rejections, "id_transaccion", "left")
+    """Per document: time from its first insert to the first later status-1 update, and rejections between.
+
+    The log is read and shuffled once; both dates are found over the document's own rows.
+    """
+    per_document = Window.partitionBy("id_transaccion")
+    seq, update = F.col("seq"), F.col("op") == "UPDATE"
+    rows = (document_history(changes, cfg)
+            .withColumn("_i", F.min(F.when(F.col("op") == "INSERT", seq)).over(per_document))
+            .withColumn("_a", F.min(F.when(update & (F.col("estado") == 1) & (seq > F.col("_i")), seq)).over(per_document)))
+    rejected = update & (F.col("estado") == 7) & (seq > F.col("_i")) & (seq < F.col("_a"))
+    return (rows.filter(F.col("_a").isNotNull()).groupBy("id_transaccion")
+            .agg(F.max(F.when(seq == F.col("_i"), F.col("commit_ts"))).alias("inserted_at"),
+                 F.max(F.when(seq == F.col("_a"), F.col("commit_ts"))).alias("accepted_at"),
+                 F.count(F.when(rejected, 1)).alias("rejections_before"))
             .select("id_transaccion", "inserted_at", "accepted_at",
                     F.expr("timestampdiff(SECOND, inserted_at, accepted_at)").cast("bigint").alias("seconds"),
-                    F.coalesce(F.col("rejections_before"), F.lit(0)).cast("bigint").alias("rejections_before")))
+                    "rejections_before"))
+
+
+def document_status_periods(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+    """Per document, every period it spent in one status: start, end (null while it lasts) and changes in it.
+
+    A period starts with the document's first change, after a DELETE, or with another
+    status, and ends where the next one starts or the document is deleted.
+    """
+    by_seq = Window.partitionBy("id_transaccion").orderBy("seq")
+    same = (F.col("op") != "DELETE") & (F.lag("op").over(by_seq) != "DELETE") & (F.col("estado") == F.lag("estado").over(by_seq))
+    rows = document_history(changes, cfg).withColumn("_new", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1)) \
+        .withColumn("_period", F.sum("_new").over(by_seq))
+    periods = rows.groupBy("id_transaccion", "_period").agg(
+        F.min("seq").alias("start_seq"), F.min_by(F.struct("op", "estado", "commit_ts"), "seq").alias("_s"),
+        F.count(F.lit(1)).alias("changes"))
+    ended = F.lead("_s.commit_ts").over(Window.partitionBy("id_transaccion").orderBy("start_seq"))
+    return (periods.withColumn("ended_at", ended).filter(F.col("_s.op") != "DELETE")
+            .select("id_transaccion", "start_seq", F.col("_s.estado").alias("estado"),
+                    F.col("_s.commit_ts").alias("started_at"), "ended_at",
+                    F.timestamp_diff("SECOND", F.col("_s.commit_ts"), F.col("ended_at")).cast("bigint").alias("seconds"),
+                    "changes"))
 
 
 def documents_pending(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
@@ -169,7 +201,7 @@ def documents_pending(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataF
     The log's end is one scalar (the greatest commit time), fetched first and
     used as a literal.
     """
-    state = current_state(valid_changes(changes, cfg))
+    state = current_state(valid_changes(changes, cfg), ["estado", "commit_ts"])
     log_end = changes.agg(F.max("commit_ts")).first()[0]
     end = F.lit(None if log_end is None else log_end.isoformat(sep=" ")).cast("timestamp_ntz")
     pending = state.filter(F.col("estado").isin(0, 2) & (F.col("commit_ts") < end - F.expr("INTERVAL 24 HOURS")))
@@ -181,7 +213,7 @@ def documents_pending(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataF
 
 def document_rejection_reasons(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Status-7 updates counted by remark text."""
-    rejected = once_per_seq(valid_changes(changes, cfg)).filter((F.col("op") == "UPDATE") & (F.col("estado") == 7))
+    rejected = document_history(changes, cfg).filter((F.col("op") == "UPDATE") & (F.col("estado") == 7))
     per_doc = rejected.groupBy("observaciones", "id_transaccion").agg(
         F.count(F.lit(1)).alias("changes"), F.max("commit_ts").alias("last_at"))
     return per_doc.groupBy("observaciones").agg(F.sum("changes").cast("bigint").alias("changes"),
@@ -242,6 +274,33 @@ def stored_invoice_duplicates(json_documents: DataFrame) -> DataFrame:
             .filter(F.col("copies") >= 2))
 
 
+def stored_invoice_lines(json_documents: DataFrame) -> DataFrame:
+    """One row per line of each stored invoice, with typed amounts; broken JSON gives none.
+
+    Numbers may be stored as JSON numbers or as text; absent keys and text that is no
+    number give null. Of a line's taxes the first one counts.
+    """
+    element = F.col("_line")
+
+    def text(path: str) -> Column:
+        return F.try_variant_get(element, path, "string")
+
+    def number(path: str, kind: str) -> Column:
+        return F.round(F.trim(text(path)).try_cast("decimal(38,10)"), 2).try_cast(kind)
+
+    lines = F.try_variant_get(F.try_parse_json("json_texto"), "$[0].lines", "array<variant>")
+    return (json_documents.select("id_transaccion", "fecha_pos", "tienda_pos", F.posexplode(lines).alias("_p", "_line"))
+            .select("id_transaccion", (F.col("_p") + 1).cast("int").alias("position"), "fecha_pos", "tienda_pos",
+                    text("$.lineId").alias("line_id"), text("$.idStandardItemIdentificationValue").alias("codigo"),
+                    text("$.lineItemDescription").alias("description"),
+                    number("$.invoicedQuantityValue", "decimal(18,2)").alias("quantity"),
+                    number("$.lineExtensionAmountInvoiceLineValue", "decimal(18,2)").alias("net"),
+                    number("$.taxAmountTaxTotalInvoiceLineValue", "decimal(18,2)").alias("vat"),
+                    number("$.priceAmountValue", "decimal(18,2)").alias("price"),
+                    text("$.taxes[0].taxSchemeId").alias("tax_scheme"),
+                    number("$.taxes[0].taxPercent", "decimal(5,2)").alias("tax_percent")))
+
+
 JSON_STORE_COLUMNS = ["id_transaccion", "prefijo", "consecutivo", "json_texto", "fecha_pos", "transaccion",
                       "terminal", "tienda_pos"]
 
@@ -265,15 +324,14 @@ def json_store_candidates(invoices: DataFrame, cfg: InvoiceConfig = DEFAULT) ->
     return rows.withColumn("reason", reason)
 
 
-def assign_document_ids(accepted: DataFrame, stored: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
-    """Give accepted rows ids continuing after the stored maximum, in (date, store, till, txn) order.
+def assign_document_ids(accepted: DataFrame, last: int) -> DataFrame:
+    """Give accepted rows ids continuing after ``last``, the stored maximum, in (date, store, till, txn) order.
 
-    An id is the stored maximum, plus the rows of all earlier business dates, plus
+    An id is ``last``, plus the rows of all earlier business dates, plus
     the rows of earlier (store, till) groups of the same date, plus the row number
     inside the group. Only the per-date totals (one row per business date) are
     ordered in a single window; groups are ordered per date and rows per group.
     """
-    base = stored.agg(F.max("id_transaccion")).first()[0] or 0
     group = ["fecha_pos", "tienda_pos", "terminal"]
     counts = accepted.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     per_date = counts.groupBy("fecha_pos").agg(F.sum("_n").alias("_dn"))
@@ -282,8 +340,8 @@ def assign_document_ids(accepted: DataFrame, stored: DataFrame, cfg: InvoiceConf
     group_offsets = counts.select(*group, F.coalesce(F.sum("_n").over(
         Window.partitionBy("fecha_pos").orderBy("tienda_pos", "terminal")
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_og"))
-    offsets = group_offsets.join(bounded_broadcast(date_offsets, cfg.broadcast_max_rows), "fecha_pos", "inner")
+    offsets = group_offsets.join(date_offsets, "fecha_pos", "inner")
     within = Window.partitionBy(*group).orderBy("transaccion", "json_texto")
     numbered = accepted.withColumn("_rn", F.row_number().over(within)).join(offsets, group, "inner")
-    return numbered.select((F.lit(base) + F.col("_od") + F.col("_og") + F.col("_rn")).cast("bigint")
+    return numbered.select((F.lit(last) + F.col("_od") + F.col("_og") + F.col("_rn")).cast("bigint")
                            .alias("id_transaccion"), *JSON_STORE_COLUMNS[1:])

@@ -1,6 +1,6 @@
 """Sketch-based estimates and the audit sample.
 
-Distinct customers use HyperLogLog++ sketches merged map-side, so only one
+Distinct customers use HyperLogLog sketches merged map-side, so only one
 small sketch per (date, store) and task is shuffled. Ticket percentiles use
 Spark's Greenwald-Khanna summaries, which return actual ticket values within the
 requested rank error. The audit sample ranks only a thin random slice of each
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from tillflow.functions.columns import K, strip_leading_zeros
 
 
-def approx_distinct_customers_daily(payments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per business date and store (relative standard error ``rsd``)."""
+def approx_distinct_customers_daily(payments: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per business date and store, from sketches of 2**``lg_k`` cells.
+
+    Small groups come out exact. Ids get a prefix, as sketches skip empty text.
+    """
     customer = strip_leading_zeros(F.col("numero_cliente"))
     return (payments.groupBy("fecha_pos", "almacen_pos")
-            .agg(F.approx_count_distinct(customer, rsd).cast("double").alias("customers_estimate")))
+            .agg(F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("c"), customer), F.lit(lg_k)))).cast("double").alias("customers_estimate")))
 
 
 def approx_ticket_percentiles(payments: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -53,17 +56,17 @@ def audit_sample(invoiceable: DataFrame, fraction: float = 0.01, seed: int = 42)
     widen = 1.0
     while True:
         t = F.least(F.lit(1.0), F.col("_t") * F.lit(widen))
-        slice_ = keyed.join(F.broadcast(pending.select("almacen_pos", "_m", t.alias("_tt"))), "almacen_pos", "inner") \
+        slice_ = keyed.join((pending.select("almacen_pos", "_m", t.alias("_tt"))), "almacen_pos", "inner") \
             .filter(F.col("_u") < F.col("_tt"))
         sizes = slice_.groupBy("almacen_pos").agg(F.count(F.lit(1)).alias("_c"))
         done = (pending.select("almacen_pos", "_m", t.alias("_tt")).join(sizes, "almacen_pos", "left")
                 .filter((F.coalesce(F.col("_c"), F.lit(0)) >= F.col("_m")) | (F.col("_tt") >= 1.0))
                 .select("almacen_pos"))
-        ranked = (slice_.join(F.broadcast(done), "almacen_pos", "left_semi")
+        ranked = (slice_.join(done, "almacen_pos", "left_semi")
                   .withColumn("_r", F.row_number().over(Window.partitionBy("almacen_pos").orderBy("_u", *K)))
                   .filter(F.col("_r") <= F.col("_m")).select(*K))
         picked.append(ranked)
-        pending = pending.join(F.broadcast(done), "almacen_pos", "left_anti")
+        pending = pending.join(done, "almacen_pos", "left_anti")
         if pending.limit(1).count() == 0:
             break
         widen *= 4

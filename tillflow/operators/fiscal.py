@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT, InvoiceConfig
 from tillflow.functions.columns import K, last_chars, with_key
-from tillflow.functions.joins import bounded_broadcast
 
 
 def keyed_fiscal(fiscal_serials: DataFrame) -> DataFrame:
@@ -39,17 +38,39 @@ def store_number(almacen_pos) -> F.Column:
 
 def store_profile(keys: DataFrame, stores: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Per K whose store is known: 3-digit store id and profile ('2' for test stores, else '1')."""
-    dim = bounded_broadcast(
-        stores.select(F.col("numero").alias("_numero"),
-                      F.when(F.col("prefijo") == F.lit(cfg.test_store_prefix), F.lit(cfg.test_profile))
-                      .otherwise(F.lit(cfg.production_profile)).alias("profile_execution_id")),
-        cfg.broadcast_max_rows)
+    dim = stores.select(F.col("numero").alias("_numero"),
+                        F.when(F.col("prefijo") == F.lit(cfg.test_store_prefix), F.lit(cfg.test_profile))
+                        .otherwise(F.lit(cfg.production_profile)).alias("profile_execution_id"))
     k = keys.select(*K).distinct()
     return (k.join(dim, store_number(F.col("almacen_pos")) == F.col("_numero"), "inner")
             .select(*K, last_chars(F.concat(F.lit("000"), F.col("_numero")), 3).alias("id_tienda"),
                     "profile_execution_id"))
 
 
+def numbering_range_outlook(fiscal: DataFrame) -> DataFrame:
+    """Per numbering authorisation: serials left, and days until they run out at the pace so far or expire.
+
+    Serials outside the authorised range don't count, and of several that one transaction
+    got only the smallest does. Days count from the table's last business date.
+    """
+    authorisation = ["prefijo", "resolucion", "rango_ini", "rango_fin", "fecha_fin"]
+    rows = fiscal.select(
+        *K, F.try_to_date("fecha_pos", "yyyyMMdd").alias("_day"), F.col("consecutivo_fiscal").try_cast("bigint").alias("_serial"),
+        "prefijo", "resolucion", F.col("rango_ini").try_cast("bigint").alias("rango_ini"),
+        F.col("rango_fin").try_cast("bigint").alias("rango_fin"), F.try_to_date("fecha_fin", "yyyy-MM-dd").alias("fecha_fin"))
+    last_day = F.lit(rows.agg(F.max("_day")).first()[0]).cast("date")
+    counted = (rows.filter(F.col("_serial").between(F.col("rango_ini"), F.col("rango_fin")))
+               .groupBy(*authorisation, *K).agg(F.min("_serial").alias("_serial"), F.min("_day").alias("_day")))
+    per_serial = counted.groupBy(*authorisation, "_serial").agg(F.min("_day").alias("_day"))
+    return (per_serial.groupBy(*authorisation)
+            .agg(F.count(F.lit(1)).alias("issued"), F.max("_serial").alias("last_serial"), F.min("_day").alias("_first"))
+            .withColumn("remaining", F.col("rango_fin") - F.col("last_serial"))
+            .withColumn("_days", F.date_diff(last_day, F.col("_first")) + 1)
+            .withColumn("days_to_range_end", F.expr("(remaining * _days) div issued"))
+            .withColumn("days_to_expiry", F.date_diff(F.col("fecha_fin"), last_day).cast("bigint"))
+            .withColumn("days_left", F.least("days_to_range_end", "days_to_expiry")).drop("_first", "_days"))
+
+
 def sales_without_fiscal_serial(payments: DataFrame, fiscal: DataFrame) -> DataFrame:
     """Paid transactions without any fiscal serial: they cannot be invoiced."""
     paid = payments.groupBy(*K).agg(F.count(F.lit(1)).alias("entries"),

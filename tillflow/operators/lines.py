@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT, InvoiceConfig
 from tillflow.functions.columns import K, backout, with_key
-from tillflow.functions.joins import bounded_broadcast
 
 # Columns that identify one consolidated line besides the raw key spelling.
 LINE_GROUP = ["fecha_pos", "almacen_pos", "term", "trx", "codigo", "remision", "fecha_hora", "rec1", "family",
               "hora_pos", "porcentaje", "desc_iva"]
+# The same with the till and transaction as numbers, whatever their spelling.
+ITEM_GROUP = [*K, *LINE_GROUP[4:]]
 
 
 def keyed_lines(pos_lines: DataFrame, partition: bool = True) -> DataFrame:
@@ -26,16 +27,17 @@ def keyed_lines(pos_lines: DataFrame, partition: bool = True) -> DataFrame:
     return df.repartition(*K) if partition else df
 
 
-def line_consolidation(pos_lines: DataFrame, partitioned: bool = False) -> DataFrame:
+def line_consolidation(pos_lines: DataFrame, partitioned: bool = False, as_spelled: bool = True) -> DataFrame:
     """Merge repeated scans and reversals of an item; drop items whose raw net sums to zero.
 
     ``cantidad``, ``precio`` and ``descuento`` are plain sums, ``iva`` and ``neto``
     sums of per-row amounts rounded to cents, ``indicat3`` the smallest indicator.
     The output keeps the raw key columns and adds the normalised ``terminal`` and
-    ``transaccion``.
+    ``transaccion``. With ``as_spelled=False`` a till spelled '1' and '001' is one till,
+    and the raw key columns are left out.
     """
     df = pos_lines if partitioned else keyed_lines(pos_lines)
-    out = (df.groupBy(*LINE_GROUP, "terminal", "transaccion")
+    out = (df.groupBy(*(LINE_GROUP + ["terminal", "transaccion"] if as_spelled else ITEM_GROUP))
            .agg(F.sum("cantidad").cast("decimal(28,4)").alias("cantidad"),
                 F.sum("precio").cast("decimal(28,4)").alias("precio"),
                 F.sum("descuento").cast("decimal(28,4)").alias("descuento"),
@@ -63,15 +65,14 @@ def line_product_lookup(lines: DataFrame, products: DataFrame, cfg: InvoiceConfi
     """Attach ``description``, the first 18 characters of the matching product's text.
 
     Codes match ignoring letter case and trailing spaces; lines without a match keep
-    a null description. The catalogue is broadcast when its size allows.
+    a null description. Spark broadcasts the catalogue while it is small.
     """
     catalogue = products.select(_fold(F.col("prd_code")).alias("_code"),
                                 F.substring("prd_desc", 1, 18).alias("description"))
-    catalogue = bounded_broadcast(catalogue, cfg.broadcast_max_rows)
     return lines.join(catalogue, _fold(F.col("codigo")) == F.col("_code"), "left").drop("_code")
 
 
-def line_numbering(lines: DataFrame) -> DataFrame:
+def line_numbering(lines: DataFrame, transaction: list[str] = K) -> DataFrame:
     """Number each transaction's lines 1..n by product code, own and third-party lines together.
 
     Ties break by rate, timestamp, hour, the opaque labels and the description,
@@ -80,7 +81,7 @@ def line_numbering(lines: DataFrame) -> DataFrame:
     order = ["codigo", "porcentaje", "fecha_hora", "hora_pos", "remision", "rec1", "family", "desc_iva"]
     if "description" in lines.columns:
         order.append("description")
-    w = Window.partitionBy(*K).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    w = Window.partitionBy(*transaction).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return lines.withColumn("line_number", F.row_number().over(w))
 
 

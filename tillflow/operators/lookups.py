@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT, InvoiceConfig
 from tillflow.functions.columns import K, strip_leading_zeros
-from tillflow.functions.joins import bounded_broadcast
 from tillflow.operators.fiscal import store_number
 
 
@@ -23,10 +22,9 @@ def payment_code_mapping(codes: DataFrame, payment_methods: DataFrame, authority
     ('ZZZ'); a known code maps through its method's authority code, and gives no
     row when that code is null or unknown to the authority table.
     """
-    methods = bounded_broadcast(payment_methods.select(F.col("tipovariedad").alias("medio_pago"),
-                                                       F.lit(True).alias("_known"), "codigo_dian"),
-                                cfg.broadcast_max_rows)
-    authority = bounded_broadcast(authority_codes.select("codigo", "descripcion"), cfg.broadcast_max_rows)
+    methods = payment_methods.select(F.col("tipovariedad").alias("medio_pago"),
+                                     F.lit(True).alias("_known"), "codigo_dian")
+    authority = authority_codes.select("codigo", "descripcion")
     target = F.when(F.col("_known").isNull(), F.lit(cfg.fallback_authority_code)).otherwise(F.col("codigo_dian"))
     return (codes.select("medio_pago").filter(F.col("medio_pago").isNotNull()).distinct()
             .join(methods, "medio_pago", "left")
@@ -79,8 +77,7 @@ def customer_registry_union(known_customers: DataFrame, new_customers: DataFrame
 def unknown_tender_codes(payments: DataFrame, payment_methods: DataFrame, cfg: InvoiceConfig = DEFAULT
                          ) -> DataFrame:
     """Tender codes used at the tills that are missing from the method table, with their volume."""
-    methods = bounded_broadcast(payment_methods.select(F.col("tipovariedad").alias("medio_pago")),
-                                cfg.broadcast_max_rows)
+    methods = payment_methods.select(F.col("tipovariedad").alias("medio_pago"))
     unknown = payments.join(methods, "medio_pago", "left_anti")
     per_key = (unknown.groupBy("medio_pago", *K)
                .agg(F.count(F.lit(1)).alias("entries"), F.sum("valor").alias("amount"),
@@ -95,8 +92,7 @@ def unknown_tender_codes(payments: DataFrame, payment_methods: DataFrame, cfg: I
 def unmapped_payment_methods(payment_methods: DataFrame, authority_codes: DataFrame, pos_payments: DataFrame,
                              cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Methods whose authority code is null or unknown, with their tender volume (0 when unused)."""
-    authority = bounded_broadcast(authority_codes.select(F.col("codigo").alias("codigo_dian")),
-                                  cfg.broadcast_max_rows)
+    authority = authority_codes.select(F.col("codigo").alias("codigo_dian"))
     unmapped = payment_methods.join(authority, "codigo_dian", "left_anti")
     volume = (pos_payments.groupBy(F.col("medio_pago").alias("tipovariedad"))
               .agg(F.count(F.lit(1)).alias("entries"), F.sum("valor").alias("amount")))
@@ -108,9 +104,8 @@ def unmapped_payment_methods(payment_methods: DataFrame, authority_codes: DataFr
 
 def unknown_product_codes(lines: DataFrame, products: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Sold codes without a catalogue entry (case and trailing spaces ignored), with their volume."""
-    catalogue = bounded_broadcast(products.select(F.upper(F.rtrim("prd_code")).alias("_code")).distinct(),
-                                  cfg.broadcast_max_rows)
-    per_key = lines.groupBy("codigo", *K).agg(F.count(F.lit(1)).alias("line_rows"), F.sum("neto").alias("net"))
+    catalogue = products.select(F.upper(F.rtrim("prd_code")).alias("_code")).distinct()
+    per_key = lines.groupBy("codigo", "fecha_pos", "almacen_pos", "term", "trx").agg(F.count(F.lit(1)).alias("line_rows"), F.sum("neto").alias("net"))
     per_code = (per_key.groupBy("codigo")
                 .agg(F.sum("line_rows").cast("bigint").alias("line_rows"),
                      F.sum("net").cast("decimal(28,4)").alias("net"),
@@ -121,7 +116,7 @@ def unknown_product_codes(lines: DataFrame, products: DataFrame, cfg: InvoiceCon
 def unknown_store_sales(lines: DataFrame, payments: DataFrame, stores: DataFrame, cfg: InvoiceConfig = DEFAULT
                         ) -> DataFrame:
     """Sales of stores missing from the store table (they get no invoice)."""
-    known = bounded_broadcast(stores.select(F.col("numero").alias("_numero")), cfg.broadcast_max_rows)
+    known = stores.select(F.col("numero").alias("_numero"))
     zero = F.lit(0).cast("decimal(18,4)")
     stacked = (lines.select(*K, F.lit(1).alias("line_rows"), (F.col("precio") - F.col("descuento")).alias("amt"),
                             zero.alias("paid"))

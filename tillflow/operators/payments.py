@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT, InvoiceConfig
 from tillflow.functions.columns import K, iso_date, last_chars, strip_leading_zeros, tender_number, with_key
-from tillflow.functions.joins import bounded_broadcast
 
 
 def keyed_payments(pos_payments: DataFrame, partition: bool = True) -> DataFrame:
@@ -61,9 +60,7 @@ def payment_breakdown(payments: DataFrame, payment_methods: DataFrame, cfg: Invo
     tender = tender_number("medio_pago")
     pseudo = (*cfg.expense_tenders, cfg.voucher_tender)
     real = payments.filter(~F.coalesce(tender.isin(*pseudo), F.lit(False)))
-    methods = bounded_broadcast(
-        payment_methods.select(F.col("tipovariedad").alias("medio_pago"), F.col("descripcion").alias("method_name")),
-        cfg.broadcast_max_rows)
+    methods = payment_methods.select(F.col("tipovariedad").alias("medio_pago"), F.col("descripcion").alias("method_name"))
     sums = (real.join(methods, "medio_pago", "inner")
             .groupBy(*K, "medio_pago", "method_name")
             .agg(F.sum("valor").cast("decimal(28,4)").alias("amount")))

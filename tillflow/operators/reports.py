@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT, InvoiceConfig
 from tillflow.functions.columns import K, strip_leading_zeros
-from tillflow.functions.joins import bounded_broadcast
-from tillflow.operators.lines import LINE_GROUP, is_mandate, is_vat_excluded
+from tillflow.operators.fiscal import store_number
+from tillflow.operators.lines import ITEM_GROUP, is_mandate, is_vat_excluded
 
 M28 = "decimal(28,4)"
 
@@ -108,7 +108,7 @@ def payment_line_mismatch(lines: DataFrame, payments: DataFrame) -> DataFrame:
 def reversal_summary(lines: DataFrame) -> DataFrame:
     """Voided scans per date and store: reversal rows, reversed value and items cancelled outright."""
     rev = F.col("cantidad") < 0
-    groups = (lines.groupBy(*LINE_GROUP, "terminal", "transaccion")
+    groups = (lines.groupBy(*ITEM_GROUP)
               .agg(F.sum(F.when(rev, 1).otherwise(0)).alias("_rows"),
                    F.sum(F.when(rev, F.col("precio")).otherwise(0)).alias("_amt"),
                    F.sum("neto").alias("_net")))
@@ -139,8 +139,8 @@ def top_products_by_store(lines: DataFrame, products: DataFrame, top: int = 10,
              .filter(F.col("_r") <= top))
     ranked = (first.withColumn("rank", F.row_number().over(Window.partitionBy("almacen_pos").orderBy(*order)))
               .filter(F.col("rank") <= top))
-    catalogue = bounded_broadcast(products.select(F.upper(F.rtrim("prd_code")).alias("_code"),
-                                                  F.col("prd_desc").alias("description")), cfg.broadcast_max_rows)
+    catalogue = products.select(F.upper(F.rtrim("prd_code")).alias("_code"),
+                                F.col("prd_desc").alias("description"))
     return (ranked.join(catalogue, F.upper(F.rtrim("codigo")) == F.col("_code"), "left")
             .select("almacen_pos", F.col("rank").cast("int"), "codigo", "net", "units", "description"))
 
@@ -232,3 +232,22 @@ def discount_by_family(lines: DataFrame) -> DataFrame:
             .withColumn("discount_rate", F.when(F.col("gross") != 0,
                                                 F.col("discount").cast("double") / F.col("gross").cast("double"))))
 
+
+def customer_tax_report(lines: DataFrame, payments: DataFrame, fiscal: DataFrame, stores: DataFrame,
+                        cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+    """Per year and customer: invoiced transactions, taxable base and VAT, and the bag tax apart.
+
+    A transaction counts in full for every customer on its tenders, and once however
+    many tenders or serials it has. The generic consumer has the number that invoices print.
+    """
+    customer = strip_leading_zeros(F.col("numero_cliente"))
+    customer = F.when(customer == cfg.generic_customer, F.lit(cfg.generic_customer_printed)).otherwise(customer)
+    invoiced = (payments.select(*K, customer.alias("customer")).distinct()
+                .join(fiscal.select(*K).distinct(), K, "left_semi")
+                .join(stores, store_number(F.col("almacen_pos")) == F.col("numero"), "left_semi"))
+    bag = F.col("codigo") == cfg.bag_code
+    amounts = {"taxable_base": F.when(~bag, F.col("neto")), "vat": F.when(~bag, F.col("iva")), "bag_tax": F.when(bag, F.col("neto"))}
+    per_key = lines.groupBy(*K).agg(*[F.sum(v).alias(n) for n, v in amounts.items()])
+    return (invoiced.join(per_key, K, "left").groupBy(F.substring("fecha_pos", 1, 4).alias("year"), "customer")
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 *[F.coalesce(F.sum(n), F.lit(0)).cast(M28).alias(n) for n in amounts]))

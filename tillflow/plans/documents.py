@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from tillflow import schemas
 from tillflow.config import DEFAULT, InvoiceConfig
@@ -51,21 +52,23 @@ def document_change_rejects(spark: SparkSession, location: str, cfg: InvoiceConf
     return dc.document_change_rejects(_changes(spark, location), cfg)
 
 
-def xml_document_current_state(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
-    """The current XML document table, published as a new table version.
+def xml_document_current_state(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT,
+                               store: str | None = None) -> DataFrame:
+    """The current XML document table, published as a new version of the table in ``store``.
 
-    Invalid changes are quarantined beside it; readers see the new state only once
-    its version is recorded, so the previous state is replaced atomically.
+    ``store`` is a folder that later runs may name again (a new one by default). Invalid
+    changes are quarantined beside the table; readers see the new state only once its
+    version is recorded, so the previous state is replaced atomically.
     """
     run = new_run_dir(spark, "xml_document_current_state")
-    classified = dc.classify_changes(_changes(spark, location), cfg).persist(StorageLevel.MEMORY_AND_DISK)
-    rejects = classified.filter(F.col("reason").isNotNull()) \
-        .select("seq", "commit_id", "id_transaccion", "op", "reason").dropDuplicates(["seq"])
-    rejects.write.mode("overwrite").parquet(f"{run}/rejects")
-    table = VersionedTable(spark, f"{run}/xml_documents")
-    valid = classified.filter(F.col("reason").isNull()).drop("reason")
-    table.publish(dc.current_state(valid).select(*dc.DOC_COLUMNS))
-    classified.unpersist()
+    checked = dc.classify_changes(_changes(spark, location), cfg)
+    checked.withColumn("valid", F.col("reason").isNull()).write.partitionBy("valid").parquet(f"{run}/changes")
+    checked = spark.read.schema(StructType([*checked.schema.fields, StructField("valid", BooleanType())])) \
+        .parquet(f"{run}/changes")
+    (checked.filter("not valid").select("seq", "commit_id", "id_transaccion", "op", "reason").dropDuplicates(["seq"])
+     .write.parquet(f"{run}/rejects"))
+    table = VersionedTable(spark, f"{store or run}/xml_documents")
+    table.publish(dc.current_state(checked.filter("valid")).select(*dc.DOC_COLUMNS))
     return table.read()
 
 
@@ -79,13 +82,13 @@ def document_notifications(spark: SparkSession, location: str, cfg: InvoiceConfi
     return dc.document_notifications(_changes(spark, location), cfg)
 
 
-def _state(spark: SparkSession, location: str, cfg: InvoiceConfig) -> DataFrame:
-    return dc.current_state(dc.valid_changes(_changes(spark, location), cfg))
+def _state(spark: SparkSession, location: str, cfg: InvoiceConfig, *columns: str) -> DataFrame:
+    return dc.current_state(dc.valid_changes(_changes(spark, location), cfg), list(columns))
 
 
 def document_status_daily(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Live documents per business date, store and status."""
-    return dc.document_status_daily(_state(spark, location, cfg))
+    return dc.document_status_daily(_state(spark, location, cfg, "fecha_pos", "tienda_pos", "estado"))
 
 
 def document_time_to_accept(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
@@ -93,6 +96,11 @@ def document_time_to_accept(spark: SparkSession, location: str, cfg: InvoiceConf
     return dc.document_time_to_accept(_changes(spark, location), cfg)
 
 
+def document_status_periods(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+    """Every period that a document spent in one status."""
+    return dc.document_status_periods(_changes(spark, location), cfg)
+
+
 def documents_pending(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Live documents waiting in status 0 or 2 for more than a day."""
     return dc.documents_pending(_changes(spark, location), cfg)
@@ -105,12 +113,12 @@ def document_rejection_reasons(spark: SparkSession, location: str, cfg: InvoiceC
 
 def duplicate_document_numbers(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Fiscal numbers held by more than one live document."""
-    return dc.duplicate_document_numbers(_state(spark, location, cfg))
+    return dc.duplicate_document_numbers(_state(spark, location, cfg, "prefijo", "numero"))
 
 
 def cufe_reuse(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Unique invoice codes carried by more than one live document."""
-    return dc.cufe_reuse(_state(spark, location, cfg))
+    return dc.cufe_reuse(_state(spark, location, cfg, "xml_cufe"))
 
 
 def document_state_as_of(spark: SparkSession, location: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -122,8 +130,9 @@ def document_state_as_of(spark: SparkSession, location: str, as_of: dt.datetime
 def sales_without_document(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Invoiceable transactions that never got a live XML document."""
     src = Sources(spark, location)
+    live = _state(spark, location, cfg, "fecha_pos", "tienda_pos", "terminal", "transaccion")
     return dc.sales_without_document(pay.keyed_payments(src.pos_payments, partition=False),
-                                     fis.keyed_fiscal(src.fiscal_serials), _state(spark, location, cfg))
+                                     fis.keyed_fiscal(src.fiscal_serials), live)
 
 
 def stored_invoice_daily_totals(spark: SparkSession, location: str) -> DataFrame:
@@ -136,21 +145,34 @@ def stored_invoice_duplicates(spark: SparkSession, location: str) -> DataFrame:
     return dc.stored_invoice_duplicates(Sources(spark, location).json_documents)
 
 
-def json_document_store_append(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+def stored_invoice_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of every stored JSON invoice as a typed table."""
+    return dc.stored_invoice_lines(Sources(spark, location).json_documents)
+
+
+def json_document_store_append(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT,
+                               store: str | None = None) -> DataFrame:
     """Append every invoiceable transaction's JSON invoice to the document store.
 
-    Rows failing the null, length or JSON checks go to a rejects folder; accepted
-    rows get ids after the stored maximum and are appended partitioned by business
-    date. Returns the appended rows.
+    ``store`` is a folder that later runs may name again (a new one by default). Rows
+    failing the null, length or JSON checks go to a rejects folder; accepted rows get ids
+    after the greatest one stored, in ``json_documents`` or by earlier runs, and are
+    appended partitioned by business date. Returns the appended rows.
     """
     src = Sources(spark, location)
     invoices = inv.invoice_json(inv.parts_from_sources(src, cfg), cfg)
     run = new_run_dir(spark, "json_document_store_append")
+    target = f"{store or run}/json_documents"
     dc.json_store_candidates(invoices, cfg).write.mode("overwrite").parquet(f"{run}/candidates")
     candidates = spark.read.parquet(f"{run}/candidates")
     candidates.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{run}/rejects")
-    accepted = dc.assign_document_ids(candidates.filter(F.col("reason").isNull()).drop("reason"),
-                                      src.json_documents, cfg)
-    accepted.write.mode("append").partitionBy("fecha_pos").parquet(f"{run}/json_documents")
-    return spark.read.schema(schemas.JSON_DOCUMENTS).parquet(f"{run}/json_documents") \
+    stored = src.json_documents.select("id_transaccion")
+    try:
+        stored = stored.union(spark.read.schema(schemas.JSON_DOCUMENTS).parquet(target).select("id_transaccion"))
+    except AnalysisException:  # nothing was appended yet
+        pass
+    last = stored.agg(F.max("id_transaccion")).first()[0] or 0
+    accepted = dc.assign_document_ids(candidates.filter(F.col("reason").isNull()).drop("reason"), last)
+    accepted.hint("rebalance", "fecha_pos").write.mode("append").partitionBy("fecha_pos").parquet(target)
+    return spark.read.schema(schemas.JSON_DOCUMENTS).parquet(target).filter(F.col("id_transaccion") > last) \
         .select(*dc.JSON_STORE_COLUMNS)

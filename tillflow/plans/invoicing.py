@@ -12,6 +12,7 @@ from tillflow.operators import invoice as inv
 from tillflow.operators import lines as ln
 from tillflow.operators import payments as pay
 from tillflow.operators import totals as tot
+from tillflow.session import new_run_dir
 from tillflow.sources.tables import Sources
 
 LINE_OUT = ln.LINE_GROUP
@@ -39,7 +40,8 @@ def line_product_lookup(spark: SparkSession, location: str, cfg: InvoiceConfig =
 def line_numbering(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Consolidated lines numbered per transaction by product code."""
     src = Sources(spark, location)
-    lines = ln.prepared_lines(src.pos_lines, src.products, cfg)
+    lines = ln.line_product_lookup(ln.line_consolidation(src.pos_lines), src.products, cfg)
+    lines = ln.line_numbering(lines, [*K, "term", "trx"])  # a transaction as spelled, in the lines' partitioning
     return lines.select(*LINE_OUT, F.col("line_number").cast("int"))
 
 
@@ -114,7 +116,7 @@ def _allowance_inputs(spark: SparkSession, location: str, cfg: InvoiceConfig):
     and mandate totals separately.
     """
     src = Sources(spark, location)
-    lines = ln.line_tax_backout(ln.line_consolidation(src.pos_lines))
+    lines = ln.line_tax_backout(ln.line_consolidation(src.pos_lines, as_spelled=False))
     payments = pay.keyed_payments(src.pos_payments)
     base = pay.allowance_base_from_lines(lines, payments.select(*K).distinct(), cfg)
     return base, pay.pseudo_tender_maxima(payments, cfg)
@@ -151,14 +153,13 @@ def invoice_header(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFA
     return inv.invoice_header(inv.parts_from_sources(Sources(spark, location), cfg), cfg)
 
 
-def invoice_json_batch(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT,
-                       requests: DataFrame | None = None) -> DataFrame:
+def invoice_documents(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT,
+                      requests: DataFrame | None = None) -> DataFrame:
     """Every invoiceable transaction's electronic invoice as nested JSON text.
 
     With ``requests`` (a DataFrame of transaction keys), only those transactions
     are invoiced: the three facts are semi-joined to the keys before anything
-    else. ``tillflow.operators.invoice.write_invoices`` writes the result
-    partitioned by business date.
+    else. Nothing is written.
     """
     src = Sources(spark, location)
     parts = inv.build_parts(txn_select(src.pos_lines, "term", "trx", requests),
@@ -168,6 +169,19 @@ def invoice_json_batch(spark: SparkSession, location: str, cfg: InvoiceConfig =
     return inv.invoice_json(parts, cfg).select(*K, "prefijo", "consecutivo", "json_texto")
 
 
+def invoice_json_batch(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT,
+                       requests: DataFrame | None = None, output: str | None = None) -> DataFrame:
+    """Write every invoiceable transaction's JSON invoice by business date, and return what was written.
+
+    ``output`` is the folder to write to (a new one by default); business dates already
+    there are replaced when they have new invoices. See ``invoice_documents``.
+    """
+    invoices = invoice_documents(spark, location, cfg, requests)
+    output = output or new_run_dir(spark, "invoice_json_batch")
+    inv.write_invoices(invoices, output)
+    return spark.read.schema(invoices.schema).parquet(output).select(*invoices.columns)
+
+
 def transaction_keys(spark: SparkSession, location: str) -> DataFrame:
     """Every normalised transaction key found in any source, with each source's row count.
 

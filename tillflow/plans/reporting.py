@@ -120,6 +120,17 @@ def fiscal_serial_out_of_range(spark: SparkSession, location: str) -> DataFrame:
     return fis.fiscal_serial_out_of_range(Sources(spark, location).fiscal_serials)
 
 
+def numbering_range_outlook(spark: SparkSession, location: str) -> DataFrame:
+    """How soon each numbering authorisation runs out of serials or expires."""
+    return fis.numbering_range_outlook(fis.keyed_fiscal(Sources(spark, location).fiscal_serials))
+
+
+def customer_tax_report(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+    """Each customer's invoiced purchases, taxable base and VAT per year."""
+    src = Sources(spark, location)
+    return rp.customer_tax_report(_lines(src), _payments(src), fis.keyed_fiscal(src.fiscal_serials), src.stores, cfg)
+
+
 def reversal_summary(spark: SparkSession, location: str) -> DataFrame:
     """Voided scans per store and day."""
     return rp.reversal_summary(_lines(Sources(spark, location)))
@@ -138,7 +149,7 @@ def hourly_sales_profile(spark: SparkSession, location: str) -> DataFrame:
 
 def basket_size_histogram(spark: SparkSession, location: str) -> DataFrame:
     """Number of transactions per count of consolidated lines."""
-    return rp.basket_size_histogram(ln.line_consolidation(Sources(spark, location).pos_lines))
+    return rp.basket_size_histogram(ln.line_consolidation(Sources(spark, location).pos_lines, as_spelled=False))
 
 
 def customer_purchase_summary(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:

@@ -251,6 +251,51 @@ SELECT family, porcentaje, CAST(SUM(CASE WHEN descuento <> 0 THEN 1 ELSE 0 END)
        CASE WHEN SUM(precio) <> 0 THEN CAST(SUM(descuento) AS DOUBLE) / CAST(SUM(precio) AS DOUBLE) END AS discount_rate
 FROM pos_lines GROUP BY family, porcentaje"""
 
+NUMBERING_RANGE_OUTLOOK_SQL = """
+WITH f AS (
+  SELECT *, TRY_CAST(consecutivo_fiscal AS BIGINT) AS serial, TRY_CAST(rango_ini AS BIGINT) AS lo,
+         TRY_CAST(rango_fin AS BIGINT) AS hi, CAST(try_strptime(fecha_pos, '%Y%m%d') AS DATE) AS day,
+         CAST(try_strptime(fecha_fin, '%Y-%m-%d') AS DATE) AS expiry
+  FROM fiscal_serials
+), one AS (
+  SELECT prefijo, resolucion, lo, hi, expiry, MIN(serial) AS serial, MIN(day) AS day
+  FROM f WHERE serial BETWEEN lo AND hi
+  GROUP BY prefijo, resolucion, lo, hi, expiry, fecha_pos, almacen_pos, TRY_CAST(nro_terminal AS BIGINT),
+           TRY_CAST(nro_transaccion AS BIGINT)
+), a AS (
+  SELECT prefijo, resolucion, lo, hi, expiry, COUNT(DISTINCT serial) AS issued, MAX(serial) AS last_serial,
+         (SELECT MAX(day) FROM f) AS as_of, MIN(day) AS first_day
+  FROM one GROUP BY ALL
+), d AS (
+  SELECT *, hi - last_serial AS remaining, ((hi - last_serial) * (as_of - first_day + 1)) // issued AS to_end,
+         CAST(expiry - as_of AS BIGINT) AS to_expiry
+  FROM a
+)
+SELECT prefijo, resolucion, lo AS rango_ini, hi AS rango_fin, expiry AS fecha_fin, issued, last_serial, remaining,
+       to_end AS days_to_range_end, to_expiry AS days_to_expiry, LEAST(to_end, to_expiry) AS days_left
+FROM d"""
+
+CUSTOMER_TAX_REPORT_SQL = """
+WITH p AS (
+  SELECT DISTINCT fecha_pos, almacen_pos, TRY_CAST(terminal AS BIGINT) AS till, TRY_CAST(transaccion AS BIGINT) AS txn,
+         CASE WHEN numero_cliente = '999999999999' THEN '222222222222' ELSE LTRIM(numero_cliente, '0') END AS customer
+  FROM pos_payments
+), invoiced AS (
+  SELECT * FROM p
+  WHERE right('0000' || almacen_pos, 3) IN (SELECT numero FROM stores)
+    AND EXISTS (SELECT 1 FROM fiscal_serials f WHERE f.fecha_pos = p.fecha_pos AND f.almacen_pos = p.almacen_pos
+                AND TRY_CAST(f.nro_terminal AS BIGINT) = p.till AND TRY_CAST(f.nro_transaccion AS BIGINT) = p.txn)
+), l AS (
+  SELECT fecha_pos, almacen_pos, TRY_CAST(term AS BIGINT) AS till, TRY_CAST(trx AS BIGINT) AS txn,
+         SUM(neto) FILTER (codigo <> '108046853797') AS base, SUM(iva) FILTER (codigo <> '108046853797') AS vat,
+         SUM(neto) FILTER (codigo = '108046853797') AS bag
+  FROM pos_lines GROUP BY ALL
+)
+SELECT left(fecha_pos, 4) AS year, customer, COUNT(*) AS invoices,
+       CAST(COALESCE(SUM(base), 0) AS DECIMAL(28,4)) AS taxable_base, CAST(COALESCE(SUM(vat), 0) AS DECIMAL(28,4)) AS vat,
+       CAST(COALESCE(SUM(bag), 0) AS DECIMAL(28,4)) AS bag_tax
+FROM invoiced LEFT JOIN l USING (fecha_pos, almacen_pos, till, txn) GROUP BY ALL"""
+
 BY_QUERY = {
     "payment_code_mapping": PAYMENT_CODE_MAPPING_SQL,
     "customer_eligibility": CUSTOMER_ELIGIBILITY_SQL,
@@ -280,4 +325,6 @@ BY_QUERY = {
     "eligible_sales_share": ELIGIBLE_SALES_SHARE_SQL,
     "business_date_mismatch": BUSINESS_DATE_MISMATCH_SQL,
     "discount_by_family": DISCOUNT_BY_FAMILY_SQL,
+    "numbering_range_outlook": NUMBERING_RANGE_OUTLOOK_SQL,
+    "customer_tax_report": CUSTOMER_TAX_REPORT_SQL,
 }

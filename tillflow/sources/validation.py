@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def _digits(col: str, n: int) -> Column:
-    return F.coalesce(F.col(col).rlike(f"^[0-9]{{{n}}}$"), F.lit(False))
+    return F.coalesce(F.col(col).rlike(f"^[0-9]{{{n}}}\\z"), F.lit(False))
 
 
 def _calendar_date(col: str) -> Column:
@@ -49,5 +49,5 @@ def split_clean(classified: DataFrame, clean_path: str, quarantine_path: str) ->
     plain appends of whole files, so a failed task is simply retried.
     """
     (classified.filter(F.col("reason").isNull()).drop("reason")
-     .write.mode("overwrite").partitionBy("fecha_pos").parquet(clean_path))
+     .hint("rebalance", "fecha_pos").write.mode("overwrite").partitionBy("fecha_pos").parquet(clean_path))
     classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)

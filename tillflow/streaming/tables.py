@@ -94,14 +94,13 @@ class BucketedTable:
 
     def _data(self, manifest: DataFrame, buckets: list[int] | None) -> DataFrame:
         full = StructType(list(self.schema.fields) + [StructField("run", LongType()), StructField("bucket", IntegerType())])
-        try:
-            data = self.spark.read.schema(full).parquet(f"{self.root}/data")
-        except AnalysisException:
-            return self.spark.createDataFrame([], full).drop("run")
         if buckets is not None:
-            data = data.filter(F.col("bucket").isin(buckets))
             manifest = manifest.filter(F.col("bucket").isin(buckets))
-        return data.join(F.broadcast(manifest), ["bucket", "run"], "left_semi").drop("run")
+        # One row per bucket: a few dozen folders, however many runs there were.
+        current = [f"{self.root}/data/run={r.run}/bucket={r.bucket}" for r in manifest.collect()]
+        if not current:
+            return self.spark.createDataFrame([], full).drop("run")
+        return self.spark.read.schema(full).option("basePath", f"{self.root}/data").parquet(*current).drop("run")
 
     def read(self, buckets: list[int] | None = None) -> DataFrame | None:
         manifest = self.manifest.read()
