@@ -10,7 +10,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["pos_lines", "pos_payments", "fiscal_serials", "products", "stores", "payment_methods",
-          "authority_codes", "known_customers", "new_customers", "document_changes", "json_documents"]
+          "authority_codes", "known_customers", "new_customers", "document_changes", "json_documents",
+          "till_arrivals", "invoice_emissions"]
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:

@@ -236,12 +236,12 @@ def cufe_reuse(state: DataFrame) -> DataFrame:
     return shared_values(state.filter(F.col("xml_cufe").isNotNull()), ["xml_cufe"])
 
 
-def document_keys(state: DataFrame) -> DataFrame:
-    """The transaction key each live document covers."""
+def document_keys(state: DataFrame, *columns: str) -> DataFrame:
+    """The transaction key each live document covers, with further ``columns`` of the document."""
     return state.select(F.date_format("fecha_pos", "yyyyMMdd").alias("fecha_pos"),
                         F.col("tienda_pos").alias("almacen_pos"),
                         padded_number("terminal", 3).alias("terminal"),
-                        padded_number("transaccion", 4).alias("transaccion"))
+                        padded_number("transaccion", 4).alias("transaccion"), *columns)
 
 
 def sales_without_document(payments: DataFrame, fiscal: DataFrame, state: DataFrame) -> DataFrame:

@@ -182,6 +182,12 @@ def invoice_json_batch(spark: SparkSession, location: str, cfg: InvoiceConfig =
     return spark.read.schema(invoices.schema).parquet(output).select(*invoices.columns)
 
 
+def invoice_json_batch_fixed(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT,
+                             output: str | None = None) -> DataFrame:
+    """Write every JSON invoice by business date and return it with key values read back from the written text."""
+    return inv.invoice_key_values(invoice_json_batch(spark, location, cfg, output=output))
+
+
 def transaction_keys(spark: SparkSession, location: str) -> DataFrame:
     """Every normalised transaction key found in any source, with each source's row count.
 

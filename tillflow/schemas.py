@@ -63,6 +63,12 @@ JSON_DOCUMENTS = _schema(
     ("fecha_pos", TimestampNTZType()), ("transaccion", S), ("terminal", S), ("tienda_pos", S),
 )
 
+TILL_ARRIVALS = _schema(
+    ("seq", LongType()), ("arrived_at", TimestampNTZType()), ("source", S), ("fecha_pos", S), ("almacen_pos", S),
+    ("terminal", S), ("transaccion", S), ("valor", DecimalType(18, 4)),
+)
+INVOICE_EMISSIONS = _schema(("fecha_pos", S), ("emitted_at", TimestampNTZType()))
+
 BY_NAME: dict[str, StructType] = {
     "pos_lines": POS_LINES,
     "pos_payments": POS_PAYMENTS,
@@ -75,4 +81,6 @@ BY_NAME: dict[str, StructType] = {
     "new_customers": NEW_CUSTOMERS,
     "document_changes": DOCUMENT_CHANGES,
     "json_documents": JSON_DOCUMENTS,
+    "till_arrivals": TILL_ARRIVALS,
+    "invoice_emissions": INVOICE_EMISSIONS,
 }
