@@ -31,7 +31,7 @@ def test_daily_totals_stream_equals_batch(spark, data_dir, scratch):
     sums = {"gross": "precio", "discounts": "descuento", "vat": "iva", "net": "neto"}
     for q in ss.group_totals_streams(spark, rows, group, sums, f"{scratch}/out", "line_rows"):
         q.awaitTermination()
-    got = ss.read_group_totals(spark, f"{scratch}/out", group).select(
+    got = ss.read_group_totals(spark, f"{scratch}/out", group, list(sums), "line_rows").select(
         *group, "transactions", "line_rows", "gross", "discounts", "vat", "net")
     want = reporting.daily_store_sales(spark, location)
     assert oracle.spark_rows(got) == oracle.spark_rows(want.select(*got.columns))
@@ -91,7 +91,7 @@ def test_tender_totals_stream_equals_batch(spark, data_dir, scratch):
     group = ["fecha_pos", "almacen_pos", "medio_pago"]
     for q in ss.group_totals_streams(spark, rows, group, {"amount": "valor"}, f"{scratch}/out", "entries"):
         q.awaitTermination()
-    got = ss.read_group_totals(spark, f"{scratch}/out", group).select(*group, "entries", "amount", "transactions")
+    got = ss.read_group_totals(spark, f"{scratch}/out", group, ["amount"], "entries").select(*group, "entries", "amount", "transactions")
     want = reporting.tender_mix_daily(spark, location)
     assert oracle.spark_rows(got) == oracle.spark_rows(want.select(*got.columns))
 

@@ -26,17 +26,13 @@ def pos_source_stream(spark: SparkSession, location: str, name: str, max_files_p
                       ) -> DataFrame:
     """Read one POS relation as a file stream with its declared schema.
 
-    The relation is a folder of parquet files that keep arriving; when it is a
-    single file, the stream watches ``location`` for files of that name instead.
+    The relation is a folder of parquet files that keep arriving, or a single file. The
+    path is given as a pattern because Spark takes a plain path to be a folder.
     """
-    path = table_path(location, name)
     reader = spark.readStream.schema(schemas.BY_NAME[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = spark.read.schema(schemas.BY_NAME[name]).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
-    return reader.parquet(path)
+    return reader.parquet(f"{location.rstrip('/')}/{name}.parque[t]")
 
 
 class Sources:

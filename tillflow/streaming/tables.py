@@ -112,7 +112,7 @@ class BucketedTable:
 
     def publish(self, rows: DataFrame, buckets: list[int], version: int) -> None:
         """Replace ``buckets`` with ``rows`` (which carry a ``bucket`` column) as ``version``."""
-        rows.select(*[f.name for f in self.schema.fields], "bucket").write.mode("overwrite") \
+        rows.select(*[f.name for f in self.schema.fields], "bucket").hint("rebalance", "bucket").write.mode("overwrite") \
             .partitionBy("bucket").parquet(f"{self.root}/data/run={version}")
         previous = self.manifest.read_before(version)
         touched = self.spark.createDataFrame([(b, version) for b in buckets], "bucket int, run bigint")
