@@ -89,6 +89,62 @@ def test_licences(spark):
         assert (x["licenses"], x["n_unmatched"]) == cases[x["doc_id"]][1:], x
 
 
+def _licenses(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [x["licenses"] for x in licenses.find_licenses(docs).orderBy("doc_id").collect()]
+
+
+MIT = """MIT License
+
+Copyright (c) the authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED.
+"""
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_3 = BSD_2 + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+"""
+
+
+def test_wrapped_licence_texts(spark):
+    texts = {MIT: "MIT", BSD_2: "BSD-2-Clause", BSD_3: "BSD-3-Clause", ISC: "ISC"}
+    changes = [str, lambda t: t.replace("\n", "\r\n"), lambda t: "-- " + t.replace("\n", "\n-- "),
+               lambda t: "/*\n * " + t.replace("\n", "\n * ") + "*/\nint x;"]
+    cases = [(change(t), [name]) for t, name in texts.items() for change in changes]
+    # Notices on lines of their own, without a full stop.
+    cases += [("Notes\nReleased under the MIT License\nLicensed under CC BY 4.0\nHome", ["MIT", "CC-BY"]),
+              ("Licensed under CC BY-ND 4.0\nHome", []), ("released into the public\ndomain", ["Unlicense"])]
+    assert _licenses(spark, [t for t, _ in cases]) == [names for _, names in cases]
+
+
 def test_top_products_match_all_pairs(spark):
     r = random.Random(3)
     rows = [(k, [r.gauss(k % 3, 1) for _ in range(8)]) for k in range(400)]

@@ -1,7 +1,7 @@
 """Licence recognition by sentences, with built-in SQL functions only.
 
-A text is cut into sentences, each sentence is normalised and compared with the
-sentences that known licences consist of, and the sequence of recognised sentences is
+A text is cut into sentences, each sentence is normalised and searched for the phrases
+by which the sentences of known licences are told, and the sequence of recognised ones is
 matched against ordered rules. Rules for whole licence texts come before those for
 single notices, and a sentence that one rule used is not used again.
 """
@@ -12,12 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every known sentence has one of these words, so sentences without them need no comparison.
-HINTS = r"licen[cs]e|copyright|permission|warrant|redistribut|public domain|liable|as is"
+HINTS = r"licen[cs]e|copyright|permission|warrant|redistribut|public\W+domain|liable|as\W+is"
 
-# Identifier of a known sentence and the pattern of its normalised form (lower case; letters, digits, dots and
-# hyphens, single spaces).
+# Sentences end at punctuation and at lines without a letter or digit. Other line breaks only wrap them.
+ENDS = r"\n[^\p{L}\p{N}\n]*\n|[.;:!?][\"')]*\s+"
+
+# What becomes one space in a normalised sentence: a line break with the comment signs around it, or other signs.
+SIGNS = r"[^\p{L}\p{N}.-]*\n[^\p{L}\p{N}]*|[^\p{L}\p{N}.-]+"
+
+# Identifier of a known sentence and the pattern that tells it in normalised text (lower case; letters, digits, dots
+# and hyphens, single spaces). Headings and notices without a full stop run into what follows, so patterns may start
+# and end anywhere in a sentence. What one pattern found is not searched by those after it.
 SENTENCES = {
-    "SPDX": r"^spdx-license-identifier [a-z0-9. -]+$",
+    "SPDX": r"\bspdx-license-identifier [a-z0-9][a-z0-9.-]*",
     "MIT_NAME": r"\b(released|licensed|distributed|available) under (the )?(terms of the )?mit licen[cs]e\b",
     "APACHE2_NAME": r"\blicensed under (the )?apache licen[cs]e (version )?2(\.0)?\b",
     "GPL3_NAME": r"\b(gnu )?general public licen[cs]e (version |v)3\b",
@@ -27,16 +34,16 @@ SENTENCES = {
     "MPL2_NAME": r"\bmozilla public licen[cs]e (version |v\. ?)?2\.0\b",
     "CC_BY_NC_NAME": r"\blicensed under (a )?(cc by-nc|creative commons attribution-noncommercial)( [1-4]\.0)?\b",
     "CC_BY_SA_NAME": r"\blicensed under (a )?(cc by-sa|creative commons attribution-sharealike)( [1-4]\.0)?\b",
-    "CC_BY_NAME": r"\blicensed under (a )?(cc by|creative commons attribution)( [1-4]\.0)?$",
-    "MIT_GRANT": r"^permission is hereby granted free of charge to any person obtaining a copy of this software\b",
-    "MIT_NOTICE": r"^the above copyright notice and this permission notice shall be included in all copies\b",
-    "AS_IS": r"^(the|this) software is provided (by .* )?as is\b",
-    "BSD_GRANT": r"^redistribution and use in source and binary forms with or without modification are permitted\b",
+    "CC_BY_NAME": r"\blicensed under (a )?(cc by|creative commons attribution)(?![ -]*(nc|nd|sa|non|no-?deriv|share))",
+    "MIT_GRANT": r"\bpermission is hereby granted free of charge to any person obtaining a copy of this software\b",
+    "MIT_NOTICE": r"\bthe above copyright notice and this permission notice shall be included in all copies\b",
+    "AS_IS": r"\b(the|this) software is provided (by [^<\n]*?)?as is\b",
+    "BSD_GRANT": r"\bredistribution and use in source and binary forms with or without modification are permitted\b",
     "BSD_SOURCE": r"\bredistributions of source code must retain the above copyright notice\b",
     "BSD_BINARY": r"\bredistributions in binary form must reproduce the above copyright notice\b",
-    "BSD_NAMES": r"\bmay be used to endorse or promote products derived from this software without .*permission\b",
-    "ISC_GRANT": r"^permission to use copy modify and\W?(or )?distribute this software for any purpose\b",
-    "APACHE2_USE": r"^you may not use this file except in compliance with the licen[cs]e\b",
+    "BSD_NAMES": r"\bmay be used to endorse or promote products derived from this software without [^<\n]*?permission\b",
+    "ISC_GRANT": r"\bpermission to use copy modify and\W?(or )?distribute this software for any purpose\b",
+    "APACHE2_USE": r"\byou may not use this file except in compliance with the licen[cs]e\b",
     "PUBLIC_DOMAIN": r"\breleased into the public domain\b",
 }
 
@@ -63,19 +70,16 @@ RULES = [
 
 
 def sentences(text: Column) -> Column:
-    """Normalised sentences that may belong to a licence, in order."""
-    cut = F.split(F.lower(text), r"\n+|[.;:!?][\"')]*\s+|(?<=\.)$")
-    hinted = F.filter(cut, lambda s: s.rlike(HINTS))
-    plain = F.transform(hinted, lambda s: F.regexp_replace(s, r"[^\p{L}\p{N}.-]+", " "))
-    return F.transform(plain, lambda s: F.regexp_replace(s, r"^[ .-]+|[ .-]+$", ""))
+    """Normalised sentences that may belong to a licence, in order, one per line."""
+    hinted = F.filter(F.split(F.lower(text), ENDS), lambda s: s.rlike(HINTS))
+    return F.array_join(F.transform(hinted, lambda s: F.regexp_replace(s, SIGNS, " ")), "\n")
 
 
-def recognised(sentence: Column) -> Column:
-    """The identifier of a normalised sentence, or null; the first pattern that fits decides."""
-    known = F.lit(None).cast("string")
-    for name, pattern in reversed(SENTENCES.items()):
-        known = F.when(sentence.rlike(pattern), F.lit(name)).otherwise(known)
-    return known
+def recognised(lines: Column) -> Column:
+    """The identifiers of all known sentences in normalised ones, in order."""
+    for name, pattern in SENTENCES.items():
+        lines = F.regexp_replace(lines, pattern, f"<{name}>")
+    return F.regexp_extract_all(lines, F.lit("<([A-Z0-9_]+)>"), F.lit(1))
 
 
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -92,7 +96,7 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         F.lit("".join(f"${k}" for k in range(1, len(parts)))).alias("rest")) for name, parts in RULES])
     names = docs.drop("sentence_ids", "licenses", "n_unmatched").columns
     has_hint = F.coalesce(F.lower(F.col(text)).rlike(HINTS), F.lit(False))
-    found = F.filter(F.transform(sentences(F.col(text)), recognised), lambda s: s.isNotNull())
+    found = recognised(sentences(F.col(text)))
     listed = docs.select(*names, F.when(has_hint, found).otherwise(F.array().cast("array<string>")).alias("sentence_ids"))
     sequence = F.array_join(F.transform("sentence_ids", lambda s: F.concat(
         F.lit("<"), s, F.lit(">"))), "")
