@@ -145,6 +145,47 @@ def test_wrapped_licence_texts(spark):
     assert _licenses(spark, [t for t, _ in cases]) == [names for _, names in cases]
 
 
+def _gpl(name, version, mark=","):
+    return (f"you can redistribute it and/or modify it under the terms of the GNU {name}General Public License as\n"
+            f"published by the Free Software Foundation{mark} either version {version} of the License, or (at your option)\n"
+            "any later version.")
+
+
+WORDINGS = {
+    "SPDX": "// SPDX-License-Identifier: MIT",
+    "MIT_NAME": "This project is licensed under the terms of the MIT license.",
+    "APACHE2_NAME": 'Licensed under the Apache License, Version 2.0 (the "License");',
+    "APACHE2_USE": "you may not use this file except in compliance with the License.",
+    "GPL3_NAME": _gpl("", 3),
+    "GPL2_NAME": _gpl("", 2, ";"),
+    "LGPL_NAME": _gpl("Lesser ", 3),
+    "AGPL_NAME": _gpl("Affero ", 3),
+    "MPL2_NAME": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy",
+    "CC_BY_NC_NAME": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC_BY_SA_NAME": "licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC_BY_NAME": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "MIT_GRANT": MIT.split("\n\n")[2],
+    "MIT_NOTICE": MIT.split("\n\n")[3],
+    "AS_IS": BSD_3.split("\n\n")[-1],
+    "BSD_GRANT": BSD_3.split("\n\n")[0],
+    "BSD_SOURCE": BSD_3.split("\n\n")[1],
+    "BSD_BINARY": BSD_3.split("\n\n")[2],
+    "BSD_NAMES": BSD_3.split("\n\n")[3],
+    "ISC_GRANT": ISC.split("\n\n")[0],
+    "PUBLIC_DOMAIN": "This is free and unencumbered software released into the public domain.",
+}
+
+
+def test_every_known_sentence_and_rule_in_its_usual_wording(spark):
+    assert set(WORDINGS) == set(licenses.SENTENCES)
+    docs = spark.createDataFrame(list(WORDINGS.items()), "name string, text string")
+    assert {x["name"]: x["sentence_ids"] for x in licenses.find_licenses(docs).collect()} == {k: [k] for k in WORDINGS}
+    texts = ["\n".join(WORDINGS[s] for s in parts) for _, parts in licenses.RULES]
+    assert _licenses(spark, texts) == [[name] for name, _ in licenses.RULES]
+    others = ["The SPDX-License-Identifier is a tag", "GNU General Public License for more details", "SPDX-License-Identifier:"]
+    assert _licenses(spark, others) == [[], [], []]
+
+
 def test_top_products_match_all_pairs(spark):
     r = random.Random(3)
     rows = [(k, [r.gauss(k % 3, 1) for _ in range(8)]) for k in range(400)]

@@ -14,27 +14,30 @@ from pyspark.sql import functions as F
 # Every known sentence has one of these words, so sentences without them need no comparison.
 HINTS = r"licen[cs]e|copyright|permission|warrant|redistribut|public\W+domain|liable|as\W+is"
 
-# Sentences end at punctuation and at lines without a letter or digit. Other line breaks only wrap them.
-ENDS = r"\n[^\p{L}\p{N}\n]*\n|[.;:!?][\"')]*\s+"
+# Sentences end at punctuation and at lines without a letter or digit. Other line breaks only wrap them. Semicolons
+# stand inside of notices, as do the full stop of "v. 2.0" and the colon of an SPDX tag.
+ENDS = r"\n[^\p{L}\p{N}\n]*\n|[.:!?](?<!\bv\.|spdx-license-identifier:)[\"')]*\s+"
 
 # What becomes one space in a normalised sentence: a line break with the comment signs around it, or other signs.
-SIGNS = r"[^\p{L}\p{N}.-]*\n[^\p{L}\p{N}]*|[^\p{L}\p{N}.-]+"
+SIGNS = r"[^\p{L}\p{N}.:-]*\n[^\p{L}\p{N}]*|[^\p{L}\p{N}.:-]+"
 
-# Identifier of a known sentence and the pattern that tells it in normalised text (lower case; letters, digits, dots
-# and hyphens, single spaces). Headings and notices without a full stop run into what follows, so patterns may start
-# and end anywhere in a sentence. What one pattern found is not searched by those after it.
+_GPL = r"\b(gnu )?general public licen[cs]e (as published by the free software foundation )?(either )?(version |v)"
+
+# Identifier of a known sentence and the pattern that tells it in normalised text (lower case; letters, digits, dots,
+# colons and hyphens, single spaces). Headings and notices without a full stop run into what follows, so patterns may
+# start and end anywhere in a sentence. What one pattern found is not searched by those after it.
 SENTENCES = {
-    "SPDX": r"\bspdx-license-identifier [a-z0-9][a-z0-9.-]*",
+    "SPDX": r"\bspdx-license-identifier: ?[a-z0-9][a-z0-9.-]*",
     "MIT_NAME": r"\b(released|licensed|distributed|available) under (the )?(terms of the )?mit licen[cs]e\b",
     "APACHE2_NAME": r"\blicensed under (the )?apache licen[cs]e (version )?2(\.0)?\b",
-    "GPL3_NAME": r"\b(gnu )?general public licen[cs]e (version |v)3\b",
-    "GPL2_NAME": r"\b(gnu )?general public licen[cs]e (version |v)2\b",
     "LGPL_NAME": r"\b(gnu )?(lesser|library) general public licen[cs]e\b",
     "AGPL_NAME": r"\b(gnu )?affero general public licen[cs]e\b",
+    "GPL3_NAME": rf"{_GPL}3\b",
+    "GPL2_NAME": rf"{_GPL}2\b",
     "MPL2_NAME": r"\bmozilla public licen[cs]e (version |v\. ?)?2\.0\b",
-    "CC_BY_NC_NAME": r"\blicensed under (a )?(cc by-nc|creative commons attribution-noncommercial)( [1-4]\.0)?\b",
-    "CC_BY_SA_NAME": r"\blicensed under (a )?(cc by-sa|creative commons attribution-sharealike)( [1-4]\.0)?\b",
-    "CC_BY_NAME": r"\blicensed under (a )?(cc by|creative commons attribution)(?![ -]*(nc|nd|sa|non|no-?deriv|share))",
+    "CC_BY_NC_NAME": r"\blicensed under (a |the )?(cc by-nc|creative commons attribution-noncommercial)( [1-4]\.0)?\b",
+    "CC_BY_SA_NAME": r"\blicensed under (a |the )?(cc by-sa|creative commons attribution-sharealike)( [1-4]\.0)?\b",
+    "CC_BY_NAME": r"\blicensed under (a |the )?(cc by|creative commons attribution)(?![ -]*(nc|nd|sa|non|no-?deriv|share))",
     "MIT_GRANT": r"\bpermission is hereby granted free of charge to any person obtaining a copy of this software\b",
     "MIT_NOTICE": r"\bthe above copyright notice and this permission notice shall be included in all copies\b",
     "AS_IS": r"\b(the|this) software is provided (by [^<\n]*?)?as is\b",
