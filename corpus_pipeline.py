@@ -25,9 +25,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, location: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones; rows without an id stay."""
-    others = similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(written(others, "pipeline"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of similar documents: the one with the smallest id, or one without if none has an id.
+
+    Ids may repeat or be missing, so rows are told apart by a hash of all their values. Of
+    equal rows one is kept. Texts without words are not similar to any and stay.
+    """
+    rows = docs.withColumn("_row", F.xxhash64(F.coalesce("text", F.lit("")), *docs.columns))
+    repeated = written(rows.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).groupBy("_row").count()
+                       .where("count > 1").select("_row"), "pipeline")
+    if not repeated.isEmpty():
+        once = rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        rows = rows.join(repeated, "_row", "left_anti").unionByName(once)
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_shingles > 0")
+    members = written(groups.select(F.col("doc_id").alias("_row"), "component_id").join(
+        rows.select("_row", "doc_id"), "_row"), "pipeline")
+    first = members.groupBy("component_id").agg(
+        F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_first"))
+    others = written(members.join(first, "component_id").where("_row != _first").select("_row"), "pipeline")
+    if others.count() <= 1_000_000:  # 16 MB go to the texts; with more, texts are shuffled to them
+        others = F.broadcast(others)
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
