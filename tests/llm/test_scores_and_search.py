@@ -76,6 +76,17 @@ def test_rules_count_and_reject(spark):
     assert rules.judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_rules_judge_every_row_by_its_own_lines(spark):
+    r = random.Random(12)
+    common = prose(r, 60)
+    rows = [(k, f"{prose(r, 140)}\n{common}", "h") for k in range(20)]  # 30 % of the words are on the frequent line
+    rows += [(None, f"{prose(r, 55)}\n{common}", "h") for _ in range(5)] + [(None, prose(r, 80), "h")]
+    docs = spark.createDataFrame([*rows, rows[0], rows[0]], "doc_id long, text string, source string")
+    out = Counter((x["doc_id"], x["n_words"], x["n_boilerplate_words"], x["kept"]) for x in rules.judge_documents(docs).collect())
+    assert out == Counter({**{(k, 200, 60, True): 1 for k in range(1, 20)}, (0, 200, 60, True): 3,
+                           (None, 115, 60, False): 5, (None, 80, 0, True): 1})
+
+
 def test_licences(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software. "
            "The above copyright notice and this permission notice shall be included in all copies.\n"

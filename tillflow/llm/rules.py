@@ -84,16 +84,17 @@ def judge_documents(docs: DataFrame, host: str = "source", share: float = 0.01,
     frequent lines leaves under ``fewest_words`` words or under ``depleted`` of them.
     ``n_boilerplate_words`` counts the words on such lines. A null host is a host of its own.
     """
-    measures = written(text_measures(docs, host), "rules")
+    # Ids may repeat or be missing, so rows get numbers, which writing fixes.
+    measures = written(text_measures(docs, host).withColumn("_row", F.monotonically_increasing_id()), "rules")
     frequent = frequent_lines(measures, share, least).select(F.col("host").alias("_host"), F.col("line").alias("_line"))
-    on_lines = measures.select("doc_id", "host", F.explode("lines").alias("_l"))
-    on_lines = on_lines.select("doc_id", "host", "_l.line", "_l.words")
-    removed = on_lines.join(frequent, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))).groupBy("doc_id").agg(
+    on_lines = measures.select("_row", "host", F.explode("lines").alias("_l"))
+    on_lines = on_lines.select("_row", "host", "_l.line", "_l.words")
+    removed = on_lines.join(frequent, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))).groupBy("_row").agg(
         F.sum("words").alias("n_boilerplate_words"))
     failed = (F.col("n_words") < fewest_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate_words")
     kept = ~F.col("base_failed") & (left >= fewest_words) & (left >= depleted * F.col("n_words"))
-    return (measures.drop("content", "lines", "host").join(removed, "doc_id", "left")
+    return (measures.drop("content", "lines", "host").join(removed, "_row", "left")
             .fillna(0, ["n_boilerplate_words"]).withColumn("base_failed", failed).withColumn("kept", kept)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     "kept", "n_boilerplate_words"))
