@@ -14,10 +14,13 @@ from tillflow.llm.language import learn_languages, predict_languages
 from tillflow.llm.licenses import find_licenses
 from tillflow.llm.mixing import mix_sources, word_count
 from tillflow.llm.quality import GatedAttention, learn_quality, score_quality
+from tillflow.llm.resampling import resample
 from tillflow.llm.rules import judge_documents
 from tillflow.llm.sharding import document_shards
+from tillflow.llm.simhash import near_copies
 from tillflow.llm.substring import remove_repeats
 from tillflow.llm.topk import quantised, top_products
+from tillflow.llm.whitening import whiten
 
 KEEP_FROM = 0.3  # quality scores from here on count as good
 
@@ -99,3 +102,24 @@ def source_mixture(spark: SparkSession, location: str) -> DataFrame:
     docs = _table(spark, location, "documents").select("doc_id", "source", "text")
     return mix_sources(docs, word_count()).select("doc_id", "size", "source_size", "target",
                                                   (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def whitened_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Project every embedding, on whole numbers, on the eight directions of greatest variance, scaled to variance one.
+
+    ``deviation`` is null where it exceeds a long.
+    """
+    whole = F.transform(quantised("embedding"), lambda x: x + 100_000)
+    return whiten(_table(spark, location, "embeddings").select("vec_id", whole.alias("v"))).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
+
+
+def documents_like_benchmark(spark: SparkSession, location: str) -> DataFrame:
+    """Draw the tenth of the documents whose words resemble the benchmark texts most, with a random term."""
+    return resample(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
+
+
+def near_copy_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Group documents whose 64-bit fingerprints of three-word shingles differ in at most two bits."""
+    return near_copies(_table(spark, location, "documents")).withColumn(
+        "fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
