@@ -80,14 +80,28 @@ def test_status_periods(spark, location):
     assert rows[0].started_at == T0.replace(minute=20) and rows[-1].ended_at is None
 
 
-def test_narrow_reports_leave_the_xml_out_of_shuffles(spark, location):
+def test_a_second_report_parses_no_text(spark, location):
+    documents.document_change_rejects(spark, location)
     for job in (documents.document_status_daily, documents.cufe_reuse, documents.duplicate_document_numbers,
-                documents.document_time_to_accept, documents.document_status_periods):
+                documents.document_time_to_accept, documents.document_status_periods, documents.documents_pending,
+                documents.document_notifications, documents.document_audit_log, documents.document_state_as_of):
         plan = job(spark, location)._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("FileScan") == 1
-        above = plan[:plan.index("ArrowEvalPython")]
-        assert not [x for x in above.splitlines() if "Exchange" in x and "xml_texto" in x]
-        assert "xml_texto" not in above.split("Filter")[0]
+        assert "Python" not in plan
+        assert job in (documents.document_audit_log, documents.document_state_as_of) or "xml_texto" not in plan
+
+
+def test_checked_log_is_the_same_in_any_split(spark, tmp_path):
+    rows, store = CHANGES + MORE, str(tmp_path / "store")
+    for k, part in enumerate([rows[9:], rows[:3], [], rows[2:12], rows[:5]]):
+        _log(spark, part).coalesce(1).write.parquet(str(tmp_path / "document_changes.parquet" / f"part{k}"))
+        # Spark's file stream reads a folder's own files.
+        for file in (tmp_path / "document_changes.parquet" / f"part{k}").glob("*.parquet"):
+            file.rename(tmp_path / "document_changes.parquet" / f"{k}-{file.name}")
+        found = documents.checked_change_log_load(spark, str(tmp_path), store=store).collect()
+    assert len(found) == len({r["seq"] for r in rows})
+    assert {r.seq: r.reason for r in found} == {r["seq"]: reason(r) for r in rows}
+    again = documents.document_change_rejects(spark, "no such folder", checked=store).collect()
+    assert {r.seq for r in again} == {r["seq"] for r in rows if reason(r)}
 
 
 def test_document_table_is_replaced(spark, tmp_path):
@@ -111,9 +125,9 @@ def test_invoice_store_and_dates_continue(spark, tmp_path):
     assert (tmp_path / "invoices" / "fecha_pos=20230209").is_dir()
     state = str(tmp_path / "state")
     assert streams.invoice_json_incremental(spark, here, state=state).count() == 1
-    runs = len(list((tmp_path / "state" / "invoices").glob("run=*/fecha_pos=*")))
+    files = set((tmp_path / "state" / "invoices").glob("fecha_pos=*/*.parquet"))
     assert streams.invoice_json_incremental(spark, here, state=state).count() == 1
-    assert len(list((tmp_path / "state" / "invoices").glob("run=*/fecha_pos=*"))) == runs
+    assert files and set((tmp_path / "state" / "invoices").glob("fecha_pos=*/*.parquet")) == files
 
 
 def test_stored_invoice_lines(spark):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import xml.etree.ElementTree as ET
+from collections import Counter
 
 import pytest
 
@@ -126,8 +127,7 @@ def test_streams_equal_batch_across_restart(spark, log, scratch):
     for restart in range(2):
         sd.audit_log_stream(_stream(spark, source), f"{scratch}/audit", f"{scratch}/ck_audit").awaitTermination()
         sd.notification_stream(_stream(spark, source), f"{scratch}/notes", f"{scratch}/ck_notes").awaitTermination()
-        sd.state_stream(spark, _stream(spark, source), f"{scratch}/state", f"{scratch}/ck_state",
-                        counts_root=f"{scratch}/counts").awaitTermination()
+        sd.state_stream(spark, _stream(spark, source), f"{scratch}/state", f"{scratch}/ck_state").awaitTermination()
         if restart == 0:
             _write_parts(spark, log, source, groups[2:], start=2)
     audit = sorted(r.seq for r in spark.read.parquet(f"{scratch}/audit").collect())
@@ -136,3 +136,5 @@ def test_streams_equal_batch_across_restart(spark, log, scratch):
     assert notes == sorted((r.commit_id, r.payload) for r in dc.document_notifications(log).collect())
     live = {r.id_transaccion: r.estado for r in sd.live_documents(spark, f"{scratch}/state").collect()}
     assert live == {k: v["estado"] for k, v in brute_state(CHANGES).items()}
+    counts = {r.estado: r.documents for r in sd.live_status_counts(spark, f"{scratch}/state").collect()}
+    assert counts == Counter(live.values())

@@ -65,8 +65,8 @@ def change_reason(cfg: InvoiceConfig = DEFAULT) -> Column:
 
 
 def classify_changes(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
-    """The change log with a ``reason`` column (null when the change is valid)."""
-    return changes.withColumn("reason", change_reason(cfg))
+    """The change log with a ``reason`` column (null when the change is valid); a checked log stays as it is."""
+    return changes if "reason" in changes.columns else changes.withColumn("reason", change_reason(cfg))
 
 
 def valid_changes(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
@@ -104,16 +104,19 @@ def document_history(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFr
             .repartition("id_transaccion").dropDuplicates(["id_transaccion", "seq"]))
 
 
-def xml_document_current_state(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
-    """The current XML document table: one row per live document with its winning change's columns."""
-    return current_state(valid_changes(changes, cfg)).select(*DOC_COLUMNS)
+def xml_document_current_state(changes: DataFrame, cfg: InvoiceConfig = DEFAULT, checked: DataFrame | None = None,
+                               as_of: dt.datetime | None = None) -> DataFrame:
+    """The current XML document table: one row per live document with its winning change's columns.
 
-
-def document_state_as_of(changes: DataFrame, as_of: dt.datetime, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
-    """The document table as it stood at ``as_of``: only changes committed by then count."""
-    as_of_ntz = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
-    counted = valid_changes(changes, cfg).filter(F.col("commit_ts") <= as_of_ntz)
-    return current_state(counted).select(*DOC_COLUMNS)
+    Winners are picked from narrow rows, by document and seq; only their texts are fetched from
+    ``changes``. ``checked`` is the log with its verdicts, so that nothing is parsed again. With
+    ``as_of``, only changes committed by then count.
+    """
+    valid = valid_changes(changes if checked is None else checked, cfg)
+    if as_of is not None:
+        valid = valid.filter(F.col("commit_ts") <= F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
+    winners = valid.groupBy("id_transaccion").agg(F.max(F.struct("seq", "op")).alias("_w")).filter("_w.op != 'DELETE'")
+    return once_per_seq(changes.join(winners.select("_w.seq"), "seq", "left_semi")).select(*DOC_COLUMNS)
 
 
 AUDIT_COLUMNS = ["seq", "id_transaccion", "prefijo", "numero", "xml_texto", "xml_cufe", "xml_qr", "estado",
@@ -127,9 +130,11 @@ def audit_rows(valid: DataFrame) -> DataFrame:
                     "observaciones", F.col("commit_ts").alias("fecha_proceso")))
 
 
-def document_audit_log(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
-    """One audit row per valid insert or update (once per seq)."""
-    return once_per_seq(audit_rows(valid_changes(changes, cfg)))
+def document_audit_log(changes: DataFrame, cfg: InvoiceConfig = DEFAULT, checked: DataFrame | None = None) -> DataFrame:
+    """One audit row per valid insert or update (once per seq); ``checked`` is the log with its verdicts, if at hand."""
+    if checked is None:
+        return once_per_seq(audit_rows(valid_changes(changes, cfg)))
+    return once_per_seq(audit_rows(changes.join(valid_changes(checked, cfg).select("seq"), "seq", "left_semi")))
 
 
 def notification_rows(valid: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:

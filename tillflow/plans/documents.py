@@ -1,4 +1,9 @@
-"""Validation, document lifecycle and document-analytics jobs."""
+"""Validation, document lifecycle and document-analytics jobs.
+
+Document reports read the checked change log. ``checked`` names the folder in which
+``checked_change_log_load`` keeps it; by default the log at ``location`` is checked by the first report
+on it, and the others use that.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tillflow import schemas
@@ -18,7 +22,8 @@ from tillflow.operators import payments as pay
 from tillflow.session import new_run_dir
 from tillflow.sources import validation as val
 from tillflow.sources.tables import Sources
-from tillflow.streaming.tables import VersionedTable
+from tillflow.streaming.changelog import checked_log, load_checked_log
+from tillflow.streaming.tables import publish, published
 
 DEFAULT_AS_OF = dt.datetime(2026, 8, 15, 0, 0, 0)
 
@@ -43,94 +48,96 @@ def pos_payments_validation(spark: SparkSession, location: str) -> DataFrame:
     return out.select(*[f.name for f in schemas.POS_PAYMENTS.fields], "reason")
 
 
-def _changes(spark: SparkSession, location: str) -> DataFrame:
-    return Sources(spark, location).document_changes
+def checked_change_log_load(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT,
+                            store: str | None = None) -> DataFrame:
+    """Check the changes that the table in ``store`` lacks, and return all of it: every change with its verdict.
+
+    ``store`` is a folder that later runs may name again (a new one by default).
+    """
+    return load_checked_log(spark, location, store or new_run_dir(spark, "checked_change_log_load"), cfg)
 
 
-def document_change_rejects(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+def document_change_rejects(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
     """Invalid change-log rows with the first rule they break."""
-    return dc.document_change_rejects(_changes(spark, location), cfg)
+    return dc.document_change_rejects(checked_log(spark, location, cfg, checked), cfg)
 
 
 def xml_document_current_state(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT,
-                               store: str | None = None) -> DataFrame:
-    """The current XML document table, published as a new version of the table in ``store``.
+                               store: str | None = None, checked: str | None = None) -> DataFrame:
+    """The current XML document table, which replaces the one in ``store`` at once.
 
-    ``store`` is a folder that later runs may name again (a new one by default). Invalid
-    changes are quarantined beside the table; readers see the new state only once its
-    version is recorded, so the previous state is replaced atomically.
+    ``store`` is a folder that later runs may name again (a new one by default). Rejected
+    changes are written beside the table; readers see both once they are complete.
     """
-    run = new_run_dir(spark, "xml_document_current_state")
-    checked = dc.classify_changes(_changes(spark, location), cfg)
-    checked.withColumn("valid", F.col("reason").isNull()).write.partitionBy("valid").parquet(f"{run}/changes")
-    checked = spark.read.schema(StructType([*checked.schema.fields, StructField("valid", BooleanType())])) \
-        .parquet(f"{run}/changes")
-    (checked.filter("not valid").select("seq", "commit_id", "id_transaccion", "op", "reason").dropDuplicates(["seq"])
-     .write.parquet(f"{run}/rejects"))
-    table = VersionedTable(spark, f"{store or run}/xml_documents")
-    table.publish(dc.current_state(checked.filter("valid")).select(*dc.DOC_COLUMNS))
-    return table.read()
-
-
-def document_audit_log(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+    log = checked_log(spark, location, cfg, checked)
+    root = store or new_run_dir(spark, "xml_document_current_state")
+    publish(spark, root, {"xml_documents": dc.xml_document_current_state(Sources(spark, location).document_changes, cfg, log),
+                          "rejects": dc.document_change_rejects(log, cfg)})
+    return published(spark, root, "xml_documents", schemas.XML_DOCUMENTS)
+
+
+def document_audit_log(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
     """Audit rows of every valid insert and update."""
-    return dc.document_audit_log(_changes(spark, location), cfg)
+    return dc.document_audit_log(Sources(spark, location).document_changes, cfg, checked_log(spark, location, cfg, checked))
 
 
-def document_notifications(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+def document_notifications(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
     """The notification feed of inserted and accepted/rejected documents."""
-    return dc.document_notifications(_changes(spark, location), cfg)
+    return dc.document_notifications(checked_log(spark, location, cfg, checked), cfg)
 
 
-def _state(spark: SparkSession, location: str, cfg: InvoiceConfig, *columns: str) -> DataFrame:
-    return dc.current_state(dc.valid_changes(_changes(spark, location), cfg), list(columns))
+def live_documents(spark: SparkSession, location: str, columns: list[str], cfg: InvoiceConfig = DEFAULT,
+                   checked: str | None = None) -> DataFrame:
+    """``id_transaccion`` and ``columns``, other than the text, of every live document."""
+    return dc.current_state(dc.valid_changes(checked_log(spark, location, cfg, checked), cfg), columns)
 
 
-def document_status_daily(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+def document_status_daily(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
     """Live documents per business date, store and status."""
-    return dc.document_status_daily(_state(spark, location, cfg, "fecha_pos", "tienda_pos", "estado"))
+    return dc.document_status_daily(live_documents(spark, location, ["fecha_pos", "tienda_pos", "estado"], cfg, checked))
 
 
-def document_time_to_accept(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+def document_time_to_accept(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
     """Time from creation to first acceptance of each document."""
-    return dc.document_time_to_accept(_changes(spark, location), cfg)
+    return dc.document_time_to_accept(checked_log(spark, location, cfg, checked), cfg)
 
 
-def document_status_periods(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+def document_status_periods(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
     """Every period that a document spent in one status."""
-    return dc.document_status_periods(_changes(spark, location), cfg)
+    return dc.document_status_periods(checked_log(spark, location, cfg, checked), cfg)
 
 
-def documents_pending(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+def documents_pending(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
     """Live documents waiting in status 0 or 2 for more than a day."""
-    return dc.documents_pending(_changes(spark, location), cfg)
+    return dc.documents_pending(checked_log(spark, location, cfg, checked), cfg)
 
 
-def document_rejection_reasons(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+def document_rejection_reasons(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
     """Status-7 updates counted by remark."""
-    return dc.document_rejection_reasons(_changes(spark, location), cfg)
+    return dc.document_rejection_reasons(checked_log(spark, location, cfg, checked), cfg)
 
 
-def duplicate_document_numbers(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+def duplicate_document_numbers(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
     """Fiscal numbers held by more than one live document."""
-    return dc.duplicate_document_numbers(_state(spark, location, cfg, "prefijo", "numero"))
+    return dc.duplicate_document_numbers(live_documents(spark, location, ["prefijo", "numero"], cfg, checked))
 
 
-def cufe_reuse(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+def cufe_reuse(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
     """Unique invoice codes carried by more than one live document."""
-    return dc.cufe_reuse(_state(spark, location, cfg, "xml_cufe"))
+    return dc.cufe_reuse(live_documents(spark, location, ["xml_cufe"], cfg, checked))
 
 
 def document_state_as_of(spark: SparkSession, location: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                         cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+                         cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
     """The XML document table as it stood at ``as_of``."""
-    return dc.document_state_as_of(_changes(spark, location), as_of, cfg)
+    return dc.xml_document_current_state(Sources(spark, location).document_changes, cfg,
+                                         checked_log(spark, location, cfg, checked), as_of)
 
 
-def sales_without_document(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+def sales_without_document(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
     """Invoiceable transactions that never got a live XML document."""
     src = Sources(spark, location)
-    live = _state(spark, location, cfg, "fecha_pos", "tienda_pos", "terminal", "transaccion")
+    live = live_documents(spark, location, ["fecha_pos", "tienda_pos", "terminal", "transaccion"], cfg, checked)
     return dc.sales_without_document(pay.keyed_payments(src.pos_payments, partition=False),
                                      fis.keyed_fiscal(src.fiscal_serials), live)
 

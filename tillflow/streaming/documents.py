@@ -4,10 +4,10 @@ Each job reads the change log as a checkpointed file stream. The audit log and
 the notification feed are append-only parquet sinks behind streaming
 de-duplication (per seq, and per commit and document), so a change redelivered
 in a later micro-batch or replayed after a restart is written once. The current
-document table is kept with ``foreachBatch``: each batch merges its valid changes
-into the previous version of the state (greatest seq wins, deletes kept as
-tombstones so a late, smaller seq cannot revive a document) and publishes the
-result under the batch id, which makes a replayed batch idempotent.
+document table is two plain tables: every batch's checked changes in a folder of its
+own, and a narrow index of each document's winning change (greatest seq; deletions
+stay in it, so a late, smaller seq cannot revive a document). Both can be written again
+by a replayed batch without any effect.
 """
 
 from __future__ import annotations
@@ -15,15 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from tillflow import schemas
 from tillflow.config import DEFAULT, InvoiceConfig
 from tillflow.operators import documents as dc
-from tillflow import schemas
-from tillflow.streaming.tables import BucketedTable, VersionedTable
+from tillflow.streaming.tables import read_or_empty, replace_partitions
 
-STATE_COLUMNS = dc.DOC_COLUMNS + ["op", "seq", "commit_ts"]
-STATE_SCHEMA = StructType([schemas.DOCUMENT_CHANGES[c] for c in STATE_COLUMNS])
+_BUCKETS = 64
+_CHANGES = StructType([*schemas.DOCUMENT_CHANGES.fields, StructField("reason", StringType()), StructField("valid", BooleanType())])
+_WINNERS = "id_transaccion long, change struct<seq: long, op: string, estado: smallint>, bucket int"
 
 
 def _trigger(writer, available_now: bool):
@@ -48,62 +49,38 @@ def notification_stream(changes: DataFrame, sink: str, checkpoint: str, cfg: Inv
     return _trigger(writer, available_now).start()
 
 
-def merge_changes(previous: DataFrame | None, batch_valid: DataFrame) -> DataFrame:
-    """Per document, the change with the greatest seq among the previous state and the batch."""
-    row = F.struct(*[F.col(c) for c in STATE_COLUMNS])
-    incoming = batch_valid.select(*STATE_COLUMNS)
-    both = incoming if previous is None else previous.select(*STATE_COLUMNS).unionByName(incoming)
-    winners = both.groupBy("id_transaccion").agg(F.max_by(row, F.col("seq")).alias("_w"))
-    return winners.select(*[F.col("_w." + c).alias(c) for c in STATE_COLUMNS])
-
+def state_stream(spark: SparkSession, changes: DataFrame, root: str, checkpoint: str, cfg: InvoiceConfig = DEFAULT,
+                 available_now: bool = True) -> StreamingQuery:
+    """Keep the document table below ``root`` current.
 
-def state_stream(spark: SparkSession, changes: DataFrame, state_root: str, checkpoint: str,
-                 counts_root: str | None = None, rejects_root: str | None = None, cfg: InvoiceConfig = DEFAULT,
-                 available_now: bool = True, buckets: int = 64) -> StreamingQuery:
-    """Keep the document state (with tombstones) current; optionally also live counts per status.
-
-    The state is bucketed by document id: a micro-batch reads and rewrites only
-    the buckets its changes fall into. Live counts are updated by difference:
-    the counts of the touched buckets' old rows are subtracted and those of their
-    new rows added, so the work per batch follows the batch, not the table.
+    A batch writes its changes once, rejected ones apart with their reason, and rewrites only
+    the parts of the index that its documents fall into. No text is read or moved to find the winners.
     """
-    state = BucketedTable(spark, state_root, "id_transaccion", STATE_SCHEMA, buckets)
-    counts = VersionedTable(spark, counts_root) if counts_root else None
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        classified = dc.classify_changes(batch, cfg)
-        if rejects_root:
-            (classified.filter(F.col("reason").isNotNull())
-             .select("seq", "commit_id", "id_transaccion", "op", "reason")
-             .write.mode("overwrite").parquet(f"{rejects_root}/batch={batch_id:020d}"))
-        valid = classified.filter(F.col("reason").isNull()).drop("reason") \
-            .withColumn("bucket", state.bucket_of(F.col("id_transaccion")))
-        touched = sorted(r.bucket for r in valid.select("bucket").distinct().collect())
-        previous = state.read_before(batch_id, touched) if touched else None
-        merged = merge_changes(previous, valid).withColumn("bucket", state.bucket_of(F.col("id_transaccion")))
-        if touched:
-            state.publish(merged, touched, batch_id)
-        if counts is not None:
-            old = counts.read_before(batch_id)
-            parts = [] if old is None else [old.select("estado", "documents")]
-            if previous is not None:
-                parts.append(dc.document_status_counts(previous.filter(F.col("op") != "DELETE"))
-                             .select("estado", (-F.col("documents")).alias("documents")))
-            parts.append(dc.document_status_counts(merged.filter(F.col("op") != "DELETE")))
-            total = parts[0]
-            for p in parts[1:]:
-                total = total.unionByName(p)
-            total = total.groupBy("estado").agg(F.sum("documents").cast("bigint").alias("documents")) \
-                .filter(F.col("documents") != 0)
-            counts.publish(total, version=batch_id)
+        part = f"{root}/changes/batch={batch_id}"
+        dc.classify_changes(batch, cfg).withColumn("valid", F.col("reason").isNull()) \
+            .write.mode("overwrite").partitionBy("valid").parquet(part)
+        incoming = read_or_empty(spark, part, _CHANGES).filter("valid").groupBy("id_transaccion").agg(
+            F.max(F.struct("seq", "op", "estado")).alias("change")).withColumn(
+            "bucket", F.pmod(F.xxhash64("id_transaccion"), F.lit(_BUCKETS)).cast("int"))
+        stored = read_or_empty(spark, f"{root}/winners", _WINNERS).join(incoming.select("bucket").distinct(), "bucket", "left_semi")
+        replace_partitions(incoming.unionByName(stored).groupBy("id_transaccion", "bucket").agg(F.max("change").alias("change")),
+                           f"{root}/winners", "bucket")
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
-def live_documents(spark: SparkSession, state_root: str, buckets: int = 64) -> DataFrame | None:
-    """The current document table from the latest state (tombstones removed)."""
-    state = BucketedTable(spark, state_root, "id_transaccion", STATE_SCHEMA, buckets).read()
-    if state is None:
-        return None
-    return state.filter(F.col("op") != "DELETE").select(*dc.DOC_COLUMNS)
+def _live(spark: SparkSession, root: str) -> DataFrame:
+    return read_or_empty(spark, f"{root}/winners", _WINNERS).filter("change.op != 'DELETE'").select("change.*")
+
+
+def live_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The current document table that ``state_stream`` keeps below ``root``."""
+    changes = read_or_empty(spark, f"{root}/changes", _CHANGES).filter("valid")
+    return dc.once_per_seq(changes.join(_live(spark, root), "seq", "left_semi")).select(*dc.DOC_COLUMNS)
+
+
+def live_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Live documents per status, from the index alone."""
+    return dc.document_status_counts(_live(spark, root))

@@ -4,8 +4,8 @@ Sums and row counts are native streaming aggregations per report group (state
 bounded by the number of groups, no watermark, so late files for earlier dates
 still count). Distinct transactions per group come from a second query that
 de-duplicates the transaction key and counts first sightings. Both write their
-updated groups with ``foreachBatch`` into tables spread over buckets of business dates. A
-batch rewrites only the buckets of its dates, under the batch id, so a replayed one writes the same again.
+updated groups with ``foreachBatch`` into tables partitioned by business date. A batch
+rewrites only its own dates, with totals that don't depend on what stood there, so a replayed one changes nothing.
 """
 
 from __future__ import annotations
@@ -13,27 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillflow.functions.columns import K
-from tillflow.streaming.tables import BucketedTable
+from tillflow.streaming.tables import read_or_empty, replace_partitions
 
 M28 = "decimal(28,4)"
 
 
-def _table(spark: SparkSession, root: str, group: list[str], values: dict[str, str]) -> BucketedTable:
-    columns = {**dict.fromkeys(group, "string"), **values}
-    return BucketedTable(spark, root, "fecha_pos", StructType.fromDDL(", ".join(f"{c} {t}" for c, t in columns.items())), buckets=16)
+def _schema(group: list[str], values: dict[str, str]) -> str:
+    return ", ".join(f"{c} {t}" for c, t in {**dict.fromkeys(group, "string"), **values}.items())
 
 
-def _upsert_sink(table: BucketedTable, group: list[str]):
+def _upsert_sink(spark: SparkSession, path: str, group: list[str], values: dict[str, str]):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", table.bucket_of(F.col(table.key))).persist()
-        touched = [r.bucket for r in rows.select("bucket").distinct().collect()]  # at most one row a bucket
-        previous = table.read_before(batch_id, touched)
-        merged = rows if previous is None else \
-            previous.join(rows.select(*group), group, "left_anti").unionByName(rows)
-        table.publish(merged, touched, batch_id)
+        rows = batch.persist()
+        stored = read_or_empty(spark, path, _schema(group, values)).join(rows.select("fecha_pos").distinct(), "fecha_pos", "left_semi")
+        replace_partitions(stored.join(rows.select(*group), group, "left_anti").unionByName(rows), path, "fecha_pos")
         rows.unpersist()
 
     return apply
@@ -54,17 +49,15 @@ def group_totals_streams(spark: SparkSession, rows: DataFrame, group: list[str],
     distinct = rows.select(*group, *keys).dropDuplicates([*group, *keys]) \
         .groupBy(*group).agg(F.count(F.lit(1)).alias("transactions"))
     return [
-        _start(totals, _upsert_sink(_table(spark, f"{root}/totals", group, {rows_name: "bigint", **dict.fromkeys(sums, M28)}),
-                                    group), f"{root}/_checkpoints/totals", available_now),
-        _start(distinct, _upsert_sink(_table(spark, f"{root}/transactions", group, {"transactions": "bigint"}), group),
+        _start(totals, _upsert_sink(spark, f"{root}/totals", group, {rows_name: "bigint", **dict.fromkeys(sums, M28)}),
+               f"{root}/_checkpoints/totals", available_now),
+        _start(distinct, _upsert_sink(spark, f"{root}/transactions", group, {"transactions": "bigint"}),
                f"{root}/_checkpoints/transactions", available_now),
     ]
 
 
 def read_group_totals(spark: SparkSession, root: str, group: list[str], sums: list[str], rows_name: str) -> DataFrame:
-    """Join the latest totals and distinct-transaction versions into one table."""
+    """Join the totals and the distinct transactions into one table."""
     values = {"totals": {rows_name: "bigint", **dict.fromkeys(sums, M28)}, "transactions": {"transactions": "bigint"}}
-    tables = [_table(spark, f"{root}/{name}", group, columns) for name, columns in values.items()]
-    totals, transactions = (spark.createDataFrame([], t.schema) if (rows := t.read()) is None else rows.drop("bucket")
-                            for t in tables)
+    totals, transactions = (read_or_empty(spark, f"{root}/{name}", _schema(group, columns)) for name, columns in values.items())
     return totals.join(transactions, group, "full")

@@ -1,11 +1,4 @@
-"""A parquet table replaced atomically by publishing whole versions.
-
-Each version is written to its own folder; only after the write has committed is
-a row naming it appended to the table's manifest. Readers take the highest
-recorded version, so they see the old table or the new one, never a half-written
-one. Writing a version again under the same id (a replayed micro-batch)
-overwrites that folder with the same content, so publishing is idempotent.
-"""
+"""Plain Parquet tables that jobs rewrite: whole ones behind a pointer, and ones whose partitions are replaced."""
 
 from __future__ import annotations
 
@@ -13,109 +6,43 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-MANIFEST = StructType([StructField("version", LongType(), False)])
-
+from tillflow.session import new_run_dir
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
 
-    def _folder(self, version: int) -> str:
-        return f"{self.root}/v={version:020d}"
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``; empty before anything was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
-    def latest_version(self) -> int | None:
-        try:
-            row = self.spark.read.schema(MANIFEST).parquet(f"{self.root}/_manifest").agg(F.max("version")).first()
-        except AnalysisException:
-            return None
-        return None if row is None else row[0]
 
-    def publish(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as a new version and record it; returns the version id."""
-        if version is None:
-            version = time.time_ns() // 1000
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._folder(version))
-        self.spark.createDataFrame([(version,)], MANIFEST).coalesce(1).write.mode("append") \
-            .parquet(f"{self.root}/_manifest")
-        return version
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
+    """Write ``tables`` to a new folder below ``root`` and then make it the current one, so readers never see half of it."""
+    folder = f"{root}/{time.time_ns():020d}"
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}")
+    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(f"{root}/current")
 
-    def read(self, schema: StructType | None = None) -> DataFrame | None:
-        """The latest published version, or None before the first publish."""
-        version = self.latest_version()
-        if version is None:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self._folder(version))
 
-    def read_before(self, version: int, schema: StructType | None = None) -> DataFrame | None:
-        """The latest version recorded before ``version`` (the input of a replayed batch)."""
-        try:
-            row = (self.spark.read.schema(MANIFEST).parquet(f"{self.root}/_manifest")
-                   .filter(F.col("version") < version).agg(F.max("version")).first())
-        except AnalysisException:
-            return None
-        if row is None or row[0] is None:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self._folder(row[0]))
+def published(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
+    """The table ``name`` that was published last below ``root``; empty before the first time."""
+    folder = read_or_empty(spark, f"{root}/current", "folder string").agg(F.max("folder")).first()[0]
+    return spark.createDataFrame([], schema) if folder is None else spark.read.schema(schema).parquet(f"{folder}/{name}")
 
 
-class BucketedTable:
-    """A keyed table spread over hash buckets, where a write replaces only the buckets it touches.
+def replace_partitions(df: DataFrame, path: str, *columns: str) -> DataFrame:
+    """Replace the partitions of the table at ``path`` that ``df`` has rows of, leave the others, and return those rows.
 
-    Data lives in ``data/run=<version>/bucket=<b>``; a small manifest (a
-    ``VersionedTable`` of bucket and run) says which run holds each bucket's
-    current rows. Publishing writes the touched buckets under a new run and then
-    records a manifest version, so readers switch atomically and a replayed
-    version rewrites the same folders. Nothing earlier is rewritten or removed.
+    ``df`` may be made from that table, so it is written elsewhere first. Stopped half-way and
+    repeated, the job writes the same partitions again.
     """
-
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        self.schema = schema
-        self.buckets = buckets
-        self.manifest = VersionedTable(spark, f"{self.root}/_buckets")
-
-    def bucket_of(self, key_col) -> "F.Column":
-        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
-
-    def _data(self, manifest: DataFrame, buckets: list[int] | None) -> DataFrame:
-        full = StructType(list(self.schema.fields) + [StructField("run", LongType()), StructField("bucket", IntegerType())])
-        if buckets is not None:
-            manifest = manifest.filter(F.col("bucket").isin(buckets))
-        # One row per bucket: a few dozen folders, however many runs there were.
-        current = [f"{self.root}/data/run={r.run}/bucket={r.bucket}" for r in manifest.collect()]
-        if not current:
-            return self.spark.createDataFrame([], full).drop("run")
-        return self.spark.read.schema(full).option("basePath", f"{self.root}/data").parquet(*current).drop("run")
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
-        manifest = self.manifest.read()
-        return None if manifest is None else self._data(manifest, buckets)
-
-    def read_before(self, version: int, buckets: list[int] | None = None) -> DataFrame | None:
-        manifest = self.manifest.read_before(version)
-        return None if manifest is None else self._data(manifest, buckets)
-
-    def publish(self, rows: DataFrame, buckets: list[int], version: int) -> None:
-        """Replace ``buckets`` with ``rows`` (which carry a ``bucket`` column) as ``version``."""
-        rows.select(*[f.name for f in self.schema.fields], "bucket").hint("rebalance", "bucket").write.mode("overwrite") \
-            .partitionBy("bucket").parquet(f"{self.root}/data/run={version}")
-        previous = self.manifest.read_before(version)
-        touched = self.spark.createDataFrame([(b, version) for b in buckets], "bucket int, run bigint")
-        merged = touched if previous is None else \
-            previous.filter(~F.col("bucket").isin(buckets)).unionByName(touched)
-        self.manifest.publish(merged, version=version)
+    staged = new_run_dir(df.sparkSession, "staged")
+    df.write.parquet(staged)
+    rows = df.sparkSession.read.schema(df.schema).parquet(staged)
+    (rows.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
+    return rows
