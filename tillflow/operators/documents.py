@@ -200,6 +200,31 @@ def document_status_periods(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) ->
                     "changes"))
 
 
+def document_acceptance_curve(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
+    """Share of documents still open after each number of hours, by the product-limit estimate.
+
+    A document is followed from its first insert to its acceptance (status 1) or deletion. One
+    that is still open, or was deleted, counts as at risk for as long as it could be watched.
+    """
+    end = changes.agg(F.max("commit_ts")).first()[0]
+    last = F.lit(None if end is None else end.isoformat(sep=" ")).cast("timestamp_ntz")
+    per_document, seq = Window.partitionBy("id_transaccion"), F.col("seq")
+    closes = (F.col("op") == "DELETE") | ((F.col("op") == "UPDATE") & (F.col("estado") == 1))
+    watched = (document_history(changes, cfg)
+               .withColumn("_i", F.min(F.when(F.col("op") == "INSERT", seq)).over(per_document)).where(seq >= F.col("_i"))
+               .groupBy("id_transaccion").agg(
+                   F.min_by("commit_ts", "seq").alias("start"),
+                   F.min(F.when(closes & (seq > F.col("_i")), F.struct("seq", "op", "commit_ts"))).alias("_end")))
+    hours = F.greatest(F.timestamp_diff("HOUR", F.col("start"), F.coalesce("_end.commit_ts", last)), F.lit(0)).cast("bigint")
+    per_hour = watched.groupBy(hours.alias("hours")).agg(F.count(F.lit(1)).alias("documents"),
+                                                         F.count_if(F.col("_end.op") == "UPDATE").alias("accepted"))
+    # One row per hour that the log covers, however many documents there are.
+    at_risk = F.sum("documents").over(Window.orderBy(F.desc("hours")))
+    share = F.product(1 - F.col("accepted") / F.col("at_risk")).over(Window.orderBy("hours"))
+    return per_hour.withColumn("at_risk", at_risk).withColumn("open_share", share).where("accepted > 0").select(
+        "hours", "at_risk", "accepted", "open_share")
+
+
 def documents_pending(changes: DataFrame, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Live documents in status 0 or 2 whose last change is more than a day before the log's end.
 

@@ -126,3 +126,35 @@ def fiscal_serial_gaps(fiscal_serials: DataFrame, bucket_width: int = 1 << 20) -
             .select("prefijo", (F.col("serial") + 1).alias("gap_start"),
                     (F.col("next_serial") - 1).alias("gap_end"),
                     (F.col("next_serial") - F.col("serial") - 1).alias("missing")))
+
+
+_LEVELS = 62
+
+
+def numbering_authorisation_conflicts(fiscal_serials: DataFrame) -> DataFrame:
+    """Pairs of numbering authorisations of one prefix that share numbers and days, and what they share.
+
+    Two ranges overlap when the later first number lies in the other range. To find it by equality,
+    each range is cut into a few blocks whose sizes are powers of two, and each first number
+    is looked up in the block of every size that holds it. Ranges that don't meet are never paired.
+    """
+    number = ["rango_ini", "rango_fin"]
+    found = fiscal_serials.select(
+        "prefijo", *[F.col(c).try_cast("bigint").alias(c) for c in number], "resolucion",
+        *[F.col(c).try_cast("date").alias(c) for c in ("fecha_ini", "fecha_fin")]).distinct().where(
+        "rango_ini <= rango_fin and fecha_ini <= fecha_fin")
+    row = F.struct("rango_ini", "rango_fin", "resolucion", "fecha_ini", "fecha_fin")
+    levels = F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))).alias("level")
+    # At each size, what is left of a range starts at block _from and ends before _to; an odd end is a block of the cut.
+    cut = found.select("prefijo", row.alias("a"), levels).withColumns({
+        "_from": F.expr("shiftright(a.rango_ini - 1, level) + 1"), "_to": F.expr("shiftright(a.rango_fin + 1, level)")}).withColumn(
+        "block", F.explode(F.expr("""array_compact(array(
+            if(_from % 2 != 0 and _from < _to, _from, null), if(_to % 2 != 0 and _from + abs(_from % 2) < _to, _to - 1, null)))""")))
+    starts = found.select("prefijo", row.alias("b"), levels).withColumn("block", F.expr("shiftright(b.rango_ini, level)"))
+    pairs = cut.join(starts, ["prefijo", "level", "block"]).where(
+        "a < b and a.fecha_ini <= b.fecha_fin and b.fecha_ini <= a.fecha_fin")
+    return pairs.select(
+        "prefijo", F.least("a.resolucion", "b.resolucion").alias("resolucion_1"),
+        F.greatest("a.resolucion", "b.resolucion").alias("resolucion_2"),
+        F.col("b.rango_ini").alias("first_number"), F.least("a.rango_fin", "b.rango_fin").alias("last_number"),
+        F.greatest("a.fecha_ini", "b.fecha_ini").alias("first_day"), F.least("a.fecha_fin", "b.fecha_fin").alias("last_day"))

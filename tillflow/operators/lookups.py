@@ -6,7 +6,7 @@ answers with joins against de-duplicated dimension keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT, InvoiceConfig
@@ -113,6 +113,30 @@ def unknown_product_codes(lines: DataFrame, products: DataFrame, cfg: InvoiceCon
     return per_code.join(catalogue, F.upper(F.rtrim("codigo")) == F.col("_code"), "left_anti")
 
 
+def _shortened(code: Column) -> Column:
+    """The code itself and the code without each one of its characters."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(code)), lambda i: F.concat(
+        F.substring(code, F.lit(1), i - 1), F.substring(code, i + 1, F.length(code)))))
+
+
+def unknown_product_suggestions(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """For every sold code that the catalogue lacks: the catalogue codes that one edit turns into it.
+
+    An edit inserts, deletes or replaces one character; case and trailing spaces don't count.
+    Two codes that close have a spelling in common once each may drop a character, so candidates are
+    found by an equality join on those spellings and then checked. No code is compared with the whole catalogue.
+    """
+    catalogue = products.select("prd_code", F.upper(F.rtrim("prd_code")).alias("_known"))
+    unknown = lines.select("codigo").distinct().withColumn("_sold", F.upper(F.rtrim("codigo"))).join(
+        catalogue, F.col("_sold") == F.col("_known"), "left_anti")
+    near = (unknown.withColumn("_part", F.explode(_shortened(F.col("_sold"))))
+            .join(catalogue.withColumn("_part", F.explode(_shortened(F.col("_known")))), "_part")
+            .where(F.levenshtein("_sold", "_known") == 1).groupBy(F.col("codigo").alias("_codigo"))
+            .agg(F.sort_array(F.collect_set("prd_code")).alias("candidates")))
+    return unknown.join(near, F.col("codigo") == F.col("_codigo"), "left").select(
+        "codigo", F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates"))
+
+
 def unknown_store_sales(lines: DataFrame, payments: DataFrame, stores: DataFrame, cfg: InvoiceConfig = DEFAULT
                         ) -> DataFrame:
     """Sales of stores missing from the store table (they get no invoice)."""

@@ -18,12 +18,13 @@ from tillflow.config import DEFAULT, InvoiceConfig
 from tillflow.operators import documents as dc
 from tillflow.operators import fiscal as fis
 from tillflow.operators import invoice as inv
+from tillflow.operators import links, packets, seals
 from tillflow.operators import payments as pay
 from tillflow.session import new_run_dir
 from tillflow.sources import validation as val
 from tillflow.sources.tables import Sources
 from tillflow.streaming.changelog import checked_log, load_checked_log
-from tillflow.streaming.tables import publish, published
+from tillflow.streaming.tables import publish, published, written
 
 DEFAULT_AS_OF = dt.datetime(2026, 8, 15, 0, 0, 0)
 
@@ -134,6 +135,45 @@ def document_state_as_of(spark: SparkSession, location: str, as_of: dt.datetime
                                          checked_log(spark, location, cfg, checked), as_of)
 
 
+def document_acceptance_curve(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
+    """How likely a document is still not accepted after each number of hours, open cases included."""
+    return dc.document_acceptance_curve(checked_log(spark, location, cfg, checked), cfg)
+
+
+def linked_documents(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
+    """Groups of stored JSON invoices and live XML documents that share a number, a sale or a CUFE."""
+    columns = ["prefijo", "numero", "fecha_pos", "tienda_pos", "terminal", "transaccion", "xml_cufe"]
+    return links.linked_documents(Sources(spark, location).json_documents, live_documents(spark, location, columns, cfg, checked))
+
+
+def audit_log_daily_seal(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, store: str | None = None,
+                         checked: str | None = None) -> DataFrame:
+    """Seal each day of the audit log with one hash; ``store`` keeps the hashes that proofs need.
+
+    See ``tillflow.operators.seals`` for a row's proof and its verification.
+    """
+    root = store or new_run_dir(spark, "audit_log_daily_seal")
+    audit = document_audit_log(spark, location, cfg, checked).select(*dc.AUDIT_COLUMNS)
+    seals.seal_days(audit, root).write.parquet(f"{root}/days")
+    return spark.read.schema("audit_date date, audit_rows long, root string").parquet(f"{root}/days")
+
+
+def invoice_submission_packets(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Pack the stored JSON invoices for submission, write them by packet, and return the manifest.
+
+    ``output`` gets the invoices by business date and packet, each packet in one file, and the manifest.
+    """
+    output = output or new_run_dir(spark, "invoice_submission_packets")
+    stored = Sources(spark, location).json_documents
+    packed = written(packets.pack_invoices(stored), "packed")
+    texts = stored.select("id_transaccion", "prefijo", "consecutivo", "json_texto")
+    (packed.join(texts, "id_transaccion").repartition("fecha_pos", "packet").sortWithinPartitions("fecha_pos", "packet", "id_transaccion")
+     .write.partitionBy("fecha_pos").parquet(f"{output}/invoices"))
+    manifest = packets.packet_manifest(packed)
+    manifest.write.parquet(f"{output}/manifest")
+    return spark.read.schema(manifest.schema).parquet(f"{output}/manifest")
+
+
 def sales_without_document(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT, checked: str | None = None) -> DataFrame:
     """Invoiceable transactions that never got a live XML document."""
     src = Sources(spark, location)

@@ -57,6 +57,12 @@ def unknown_product_codes(spark: SparkSession, location: str, cfg: InvoiceConfig
     return lk.unknown_product_codes(_lines(src), src.products, cfg)
 
 
+def unknown_product_suggestions(spark: SparkSession, location: str) -> DataFrame:
+    """Likely catalogue codes for every sold product code that the catalogue lacks."""
+    src = Sources(spark, location)
+    return lk.unknown_product_suggestions(src.pos_lines, src.products)
+
+
 def unknown_store_sales(spark: SparkSession, location: str, cfg: InvoiceConfig = DEFAULT) -> DataFrame:
     """Sales of stores missing from the store table."""
     src = Sources(spark, location)
@@ -115,6 +121,11 @@ def fiscal_serial_gaps(spark: SparkSession, location: str) -> DataFrame:
     return fis.fiscal_serial_gaps(Sources(spark, location).fiscal_serials)
 
 
+def numbering_authorisation_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    """Numbering authorisations of one prefix that allow the same numbers on the same days."""
+    return fis.numbering_authorisation_conflicts(Sources(spark, location).fiscal_serials)
+
+
 def fiscal_serial_out_of_range(spark: SparkSession, location: str) -> DataFrame:
     """Fiscal serials outside their authorised range or validity dates."""
     return fis.fiscal_serial_out_of_range(Sources(spark, location).fiscal_serials)

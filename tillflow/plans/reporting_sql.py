@@ -296,7 +296,30 @@ SELECT left(fecha_pos, 4) AS year, customer, COUNT(*) AS invoices,
        CAST(COALESCE(SUM(bag), 0) AS DECIMAL(28,4)) AS bag_tax
 FROM invoiced LEFT JOIN l USING (fecha_pos, almacen_pos, till, txn) GROUP BY ALL"""
 
+UNKNOWN_PRODUCT_SUGGESTIONS_SQL = """
+WITH catalogue AS (SELECT prd_code, upper(rtrim(prd_code, ' ')) AS known FROM products),
+     sold AS (SELECT DISTINCT codigo, upper(rtrim(codigo, ' ')) AS written FROM pos_lines)
+SELECT codigo, coalesce(list(prd_code ORDER BY prd_code) FILTER (prd_code IS NOT NULL), []) AS candidates
+FROM sold LEFT JOIN catalogue ON levenshtein(written, known) = 1
+WHERE written NOT IN (SELECT known FROM catalogue)
+GROUP BY codigo
+"""
+
+NUMBERING_AUTHORISATION_CONFLICTS_SQL = """
+WITH authorisation AS (
+    SELECT row_number() OVER () AS id, * FROM (
+        SELECT DISTINCT prefijo, resolucion, rango_ini::BIGINT AS lo, rango_fin::BIGINT AS hi,
+               fecha_ini::DATE AS since, fecha_fin::DATE AS until FROM fiscal_serials))
+SELECT a.prefijo, least(a.resolucion, b.resolucion) AS resolucion_1, greatest(a.resolucion, b.resolucion) AS resolucion_2,
+       greatest(a.lo, b.lo) AS first_number, least(a.hi, b.hi) AS last_number,
+       greatest(a.since, b.since) AS first_day, least(a.until, b.until) AS last_day
+FROM authorisation a JOIN authorisation b ON a.prefijo = b.prefijo AND a.id < b.id
+WHERE greatest(a.lo, b.lo) <= least(a.hi, b.hi) AND greatest(a.since, b.since) <= least(a.until, b.until)
+"""
+
 BY_QUERY = {
+    "unknown_product_suggestions": UNKNOWN_PRODUCT_SUGGESTIONS_SQL,
+    "numbering_authorisation_conflicts": NUMBERING_AUTHORISATION_CONFLICTS_SQL,
     "payment_code_mapping": PAYMENT_CODE_MAPPING_SQL,
     "customer_eligibility": CUSTOMER_ELIGIBILITY_SQL,
     "customer_registry_union": CUSTOMER_REGISTRY_UNION_SQL,

@@ -29,6 +29,11 @@ def read_checked_log(spark: SparkSession, store: str) -> DataFrame:
     return read_or_empty(spark, f"{store}/changes", _STORED).drop("batch")
 
 
+def checked_log_stream(spark: SparkSession, store: str) -> DataFrame:
+    """The checked changes in ``store`` as a stream that follows ``check_stream``. A repeated batch may show a change twice."""
+    return spark.readStream.schema(CHECKED).option("recursiveFileLookup", "true").parquet(f"{store}/changes")
+
+
 def check_stream(spark: SparkSession, changes: DataFrame, store: str, cfg: InvoiceConfig = DEFAULT,
                  available_now: bool = True) -> StreamingQuery:
     """Add the changes that ``store`` lacks to its table, as their files arrive.

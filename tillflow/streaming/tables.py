@@ -20,6 +20,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
         return spark.createDataFrame([], schema)
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work area and read back, so that nothing before it runs again."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
     """Write ``tables`` to a new folder below ``root`` and then make it the current one, so readers never see half of it."""
     folder = f"{root}/{time.time_ns():020d}"
@@ -40,9 +47,7 @@ def replace_partitions(df: DataFrame, path: str, *columns: str) -> DataFrame:
     ``df`` may be made from that table, so it is written elsewhere first. Stopped half-way and
     repeated, the job writes the same partitions again.
     """
-    staged = new_run_dir(df.sparkSession, "staged")
-    df.write.parquet(staged)
-    rows = df.sparkSession.read.schema(df.schema).parquet(staged)
+    rows = written(df, "staged")
     (rows.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*columns).parquet(path))
     return rows
