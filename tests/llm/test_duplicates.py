@@ -98,6 +98,30 @@ def test_similar_rows_without_ids_and_none(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_pages_of_shared_paragraphs_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BLOCK", 7)  # so that few pages already make frequent shingles
+    r = random.Random(12)
+    paragraphs = [prose(r, 40) for _ in range(8)]
+    pages = [r.sample(paragraphs, 5) for _ in range(120)]
+    texts = {k: "\n".join(p) for k, p in enumerate(pages)}
+    texts |= {200 + k: edited(r, texts[k], 1 + k % 12) for k in range(40)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want = {k: component for k, (_, component) in _groups(texts).items()}
+    assert 60 < len(set(want.values())) < 150
+    assert {x["doc_id"]: x["component_id"] for x in jaccard.similar_documents(docs).collect()} == want
+
+
+def test_texts_without_an_id_still_link_others(spark):
+    r = random.Random(13)
+    first = prose(r, 200).split(" ")
+    end = prose(r, 16).split(" ")
+    middle, last = [*first[:-16], *end], [*first[16:-16], *end]
+    rows = [(5, " ".join(first)), (None, " ".join(middle)), (None, " ".join(middle)), (6, " ".join(last))]
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [x["component_id"] for x in found] == [5] * 4
+    assert [component for _, component in _groups({5: rows[0][1], 6: rows[3][1]}).values()] == [5, 6]
+
+
 def test_components_of_random_graphs(spark):
     r = random.Random(2)
     edges = [(r.randrange(300), r.randrange(300)) for _ in range(220)] + [(k, k + 1) for k in range(1000, 1060)]

@@ -13,6 +13,7 @@ is paired up, where sizes, cores and bit marks allow a link, so thousands of nea
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from tillflow.llm.storage import written
 from tillflow.llm.text import WindowHashes, WordHashes, map_rows, words
 
 
+_BLOCK = 1000  # members of a shingle that are compared at once
+
+
 class ShingleSets:
     """Sets of word shingles as sorted 64-bit hashes; A-Z are lower-cased."""
 
@@ -66,7 +70,7 @@ def _summaries(width: int, percent: int):
 
     def step(rows):
         made = [sets.of(t) for t in rows["text"]]
-        return {"doc_id": rows["doc_id"], "n": [len(x) for x in made], "set_id": list(map(_identity, made)),
+        return {"doc_id": rows["doc_id"], "nameless": rows["nameless"], "n": [len(x) for x in made], "set_id": list(map(_identity, made)),
                 "head": [len(_head(x, percent)) for x in made]}
     return step
 
@@ -84,21 +88,22 @@ def _head_shingles(width: int, percent: int):
 
 
 def _with_partner(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """One document (``rep``) of each class that may be similar to another class.
+    """One document (``rep``) of each class that may be similar to another class, or a text's hash (``nameless``) if none has an id.
 
     Of two similar sets, the one whose head ends first shares all of its head but what the
     other lacks: over a tenth of its size. So a class needs that many shingles (by the
     size of the smaller set) that other heads hold too. Heads are hashed anew here: that
     costs less than a table of them, which would be as large as the texts.
     """
-    classes = members.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("rep"), F.max("head").alias("head"))
+    classes = members.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("rep"),
+                                                                  F.min("nameless").alias("nameless"), F.max("head").alias("head"))
     heads = map_rows(docs.select("text"), lambda: _head_shingles(width, percent), "set_id long, shingle long")
     alone = (heads.groupBy("shingle")
              .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other")).where("set_id = other")
              .groupBy(F.col("set_id").alias("_id")).agg(F.count("*").alias("alone")))
     shared = F.col("head") - F.coalesce("alone", F.lit(0))
     return classes.join(alone, F.col("set_id") == F.col("_id"), "left").where(
-        shared >= 1 + F.floor(least_common(F.col("n"), percent) / 10)).select("rep", "set_id", "n")
+        shared >= 1 + F.floor(least_common(F.col("n"), percent) / 10)).select("rep", "nameless", "set_id")
 
 
 def _cores(docs: DataFrame, reps: DataFrame, width: int, percent: int) -> DataFrame:
@@ -114,10 +119,14 @@ def _cores(docs: DataFrame, reps: DataFrame, width: int, percent: int) -> DataFr
             return {"set_id": [k for k, _ in made], "shingles": [x for _, x in made], "marks": [_marks(x) for _, x in made]}
         return step
 
-    few = reps.select("rep", "set_id")
+    few = reps.where("rep is not null").select("rep", "set_id")
     if few.count() <= 1_000_000:  # 16 MB; larger lists are joined by shuffling
         few = F.broadcast(few)
     texts = docs.join(few, F.col("doc_id") == F.col("rep")).select("set_id", "text")
+    nameless = reps.where("rep is null").select("nameless", "set_id")
+    if not nameless.isEmpty():
+        texts = texts.union(docs.where("doc_id is null").join(nameless, F.xxhash64("text") == F.col("nameless"))
+                            .select("set_id", "text").dropDuplicates(["set_id"]))
     whole = written(map_rows(texts, make, "set_id long, shingles array<long>, marks array<long>"), "jaccard")
     own = (whole.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
            .agg(F.min("set_id").alias("_id"), F.max("set_id").alias("other")).where("_id = other")
@@ -156,6 +165,53 @@ def _verified(pairs: DataFrame, cores: DataFrame, percent: int) -> DataFrame:
         common * 100 >= (F.col("_n") + F.col("_m") - common) * percent).select("a", "b")
 
 
+def _standing_for_all(spread: DataFrame, cores: DataFrame) -> DataFrame:
+    """``spread`` with only the smallest ``shingle`` of those that the same cores hold.
+
+    A paragraph that many pages share gives many such shingles. Whoever has one of them in its
+    prefix has the smallest one there too, so no link is lost.
+    """
+    same = [F.bit_xor(F.xxhash64("set_id", F.lit(k))).alias(f"_h{k}") for k in (0, 1)]
+    holders = (cores.join(spread.select("set_id").distinct(), "set_id", "left_semi").select("set_id", F.explode("core").alias("shingle"))
+               .groupBy("shingle").agg(F.count("*").alias("_n"), *same))
+    first = holders.join(spread.select("shingle").distinct(), "shingle").groupBy("_n", "_h0", "_h1").agg(F.min("shingle").alias("shingle"))
+    return spread.join(first, "shingle", "left_semi")
+
+
+def _pairs_apart(spread: DataFrame, about: tuple[str, ...], percent: int) -> DataFrame:
+    """Pairs (``set_id``, ``set_id2``) of classes that share a ``shingle``, have different labels and may be similar.
+
+    Members of a frequent shingle are dealt into blocks, and blocks are compared as
+    matrices: only pairs that may be similar ever become rows.
+    """
+    times = spread.groupBy("shingle").agg(F.count("*").alias("times"))
+    rows = spread.join(times, "shingle").select("shingle", "times", *about, "label")
+
+    few = rows.where(F.col("times") <= _BLOCK)
+    other = few.select("shingle", *[F.col(k).alias(f"{k}2") for k in (*about, "label")])
+    pairs = few.join(other, "shingle").where((F.col("label") < F.col("label2")) & _allowed(percent)).select("set_id", "set_id2")
+
+    blocks = F.ceil(F.col("times") / _BLOCK).cast("int")
+    own, others = F.pmod(F.xxhash64("set_id"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    dealt = rows.where(F.col("times") > _BLOCK).withColumn("own", own).withColumn("with", others).select(
+        "shingle", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"), "own", *about, "label")
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        one, two = block[block["own"] == block["a"].iloc[0]], block[block["own"] == block["b"].iloc[0]]
+        marks = np.array(list(two["marks"])).view(np.uint64) if len(two) else np.empty((0, 16), np.uint64)
+        n2, c2, label2, ids = (two[k].to_numpy() for k in ("n", "c", "label", "set_id"))
+        found = []
+        for set_id, n, c, mark, label in zip(*(one[k] for k in (*about, "label"))):
+            at = np.flatnonzero((label2 != label) & (np.minimum(c, c2) * (100 + percent) >= (n + n2) * percent))
+            differ = np.bitwise_count(marks[at] ^ np.asarray(mark).view(np.uint64)).sum(1, dtype=np.int64)
+            at = at[differ * (100 + percent) <= (n + n2[at]) * (100 - percent)]
+            found.append(np.stack([np.minimum(set_id, ids[at]), np.maximum(set_id, ids[at])], axis=1))
+        return pd.DataFrame(np.concatenate(found) if found else np.empty((0, 2), np.int64), columns=["set_id", "set_id2"])
+
+    compared = dealt.groupBy("shingle", "a", "b").applyInPandas(compare, "set_id long, set_id2 long")
+    return pairs.select(F.least("set_id", "set_id2").alias("set_id"), F.greatest("set_id", "set_id2").alias("set_id2")).union(compared).distinct()
+
+
 def _links(cores: DataFrame, percent: int) -> DataFrame:
     """(``node``, ``component``) of the classes that are linked with others."""
     size = F.size("core")
@@ -192,6 +248,8 @@ def _links(cores: DataFrame, percent: int) -> DataFrame:
 
     # Components around different centres often touch: try one member of each, another for every shingle they share.
     _, spread = apart()
+    spread = written(_standing_for_all(spread, cores), "jaccard")
+    rows = spread.drop("label")
     tried = spread.groupBy("shingle", "label").agg(
         F.min_by(F.struct(*about), F.xxhash64("set_id", "shingle")).alias("one"), F.count("*").alias("times"))
     largest = tried.groupBy("shingle").agg(F.max_by("one", F.struct("times", "label")).alias("two"))
@@ -203,9 +261,7 @@ def _links(cores: DataFrame, percent: int) -> DataFrame:
 
     # Pair up the members of groups that share a shingle and are still apart.
     labelled, spread = apart()
-    other = spread.select("shingle", *[F.col(k).alias(f"{k}2") for k in (*about, "label")])
-    pairs = spread.join(other, "shingle").where((F.col("label") < F.col("label2")) & _allowed(percent)).select(
-        "set_id", "set_id2").distinct()
+    pairs = _pairs_apart(spread, about, percent)
     late = written(_verified(pairs.select(F.col("set_id").alias("a"), F.col("set_id2").alias("b")), cores, percent), "jaccard")
     if late.isEmpty():
         return labelled.select(F.col("set_id").alias("node"), F.col("label").alias("component"))
@@ -225,9 +281,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     Shingles and sets are told apart by 64-bit hashes. Rows without a ``doc_id`` get the
     component of their text, which is null if only such rows are in it.
     """
-    members = written(map_rows(docs.select("doc_id", "text"), lambda: _summaries(width, percent),
-                               "doc_id long, n int, set_id long, head int"), "jaccard")
-    reps = written(_with_partner(docs, members, width, percent).where("rep is not null"), "jaccard")
+    nameless = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("nameless")
+    members = written(map_rows(docs.select("doc_id", "text", nameless), lambda: _summaries(width, percent),
+                               "doc_id long, nameless long, n int, set_id long, head int"), "jaccard")
+    reps = written(_with_partner(docs, members, width, percent), "jaccard")
     cores = written(_cores(docs, reps, width, percent), "jaccard")
     linked = _links(cores, percent).distinct()
     sets = members.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
