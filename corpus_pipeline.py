@@ -7,6 +7,8 @@ adds token ids. ``location`` holds further tables, such as the labels to learn f
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,16 @@ from tillflow.llm.storage import written
 from tillflow.llm.substring import remove_repeats
 
 
+def _beside(docs: DataFrame, step: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
+    """The rows of ``step(docs)`` with the columns of ``docs``, also where the step adds some of the same names."""
+    own = {c: f"_own_{c}" for c in added if c in docs.columns}
+    return step(docs.withColumnsRenamed(own)).drop(*added).withColumnsRenamed({v: k for k, v in own.items()}).select(*docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    return score_quality(docs, quality_model(spark, location)).where(F.col("score") >= KEEP_FROM).select(*docs.columns)
+    """Drop documents that the quality classifier rejects. Null and empty texts are scored like any other."""
+    model = quality_model(spark, location)
+    return _beside(docs, lambda x: score_quality(x, model).where(F.col("score") >= KEEP_FROM), "score")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -49,13 +58,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, location: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Take passages out that still stand in more than one place; documents stay, if only with an empty text."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    clean = _beside(docs, remove_repeats, "n_words", "n_removed")
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gets its share of words."""
-    mixed = mix_sources(docs, word_count())
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """Repeat or leave out documents so that each source gets its share of words; those without words go."""
+    return _beside(docs, lambda x: mix_sources(x, word_count()).withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))), "size", "source_size", "target", "copies")
 
 
 def encode(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
