@@ -152,7 +152,8 @@ def test_wrapped_licence_texts(spark):
     cases = [(change(t), [name]) for t, name in texts.items() for change in changes]
     # Notices on lines of their own, without a full stop.
     cases += [("Notes\nReleased under the MIT License\nLicensed under CC BY 4.0\nHome", ["MIT", "CC-BY"]),
-              ("Licensed under CC BY-ND 4.0\nHome", []), ("released into the public\ndomain", ["Unlicense"])]
+              ("Licensed under CC BY-ND 4.0\nHome", ["CC-BY-ND"]), ("software released into the public\ndomain", []),
+              ("This is free and unencumbered software released into the public\ndomain.", ["Unlicense"])]
     assert _licenses(spark, [t for t, _ in cases]) == [names for _, names in cases]
 
 
@@ -167,13 +168,36 @@ WORDINGS = {
     "MIT_NAME": "This project is licensed under the terms of the MIT license.",
     "APACHE2_NAME": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "APACHE2_USE": "you may not use this file except in compliance with the License.",
+    "APACHE2_TITLE": "Apache License\n        Version 2.0, January 2004\n     http://www.apache.org/licenses/",
     "GPL3_NAME": _gpl("", 3),
+    "GPL3_TITLE": "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007",
     "GPL2_NAME": _gpl("", 2, ";"),
+    "GPL2_TITLE": "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991",
+    "GPL_NAME": "It is distributed under the GNU General Public License.",
     "LGPL_NAME": _gpl("Lesser ", 3),
+    "LGPL_TITLE": "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999",
     "AGPL_NAME": _gpl("Affero ", 3),
+    "AGPL_TITLE": "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007",
     "MPL2_NAME": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy",
+    "EPL2_NAME": "made available under the terms of the Eclipse Public License 2.0 which is available at",
+    "EPL2_TITLE": "Eclipse Public License - v 2.0",
+    "EPL1_NAME": "made available under the terms of the Eclipse Public License v1.0",
+    "EPL1_TITLE": "Eclipse Public License - v 1.0",
+    "BOOST_NAME": "Distributed under the Boost Software License, Version 1.0.",
+    "BOOST_TITLE": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "BSD3_NAME": "Licensed under the 3-Clause BSD License.",
+    "BSD2_NAME": "Licensed under the Simplified BSD License.",
+    "BSD_NAME": "Use of this source code is governed by terms of a BSD license that can be found in the LICENSE file.",
+    "ISC_NAME": "License: ISC",
+    "CC0_NAME": "The data are available under CC0.",
+    "CC0_TITLE": "CC0 1.0 Universal",
+    "GFDL_TITLE": "GNU Free Documentation License\n   Version 1.3, 3 November 2008",
+    "PSF_TITLE": "PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2",
+    "CC_BY_NC_SA_NAME": "licensed under CC BY-NC-SA 4.0",
+    "CC_BY_NC_ND_NAME": "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
     "CC_BY_NC_NAME": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     "CC_BY_SA_NAME": "licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC_BY_ND_NAME": "licensed under CC-BY-ND-4.0",
     "CC_BY_NAME": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "MIT_GRANT": MIT.split("\n\n")[2],
     "MIT_NOTICE": MIT.split("\n\n")[3],
@@ -183,20 +207,46 @@ WORDINGS = {
     "BSD_BINARY": BSD_3.split("\n\n")[2],
     "BSD_NAMES": BSD_3.split("\n\n")[3],
     "ISC_GRANT": ISC.split("\n\n")[0],
-    "PUBLIC_DOMAIN": "This is free and unencumbered software released into the public domain.",
+    "0BSD_GRANT": ISC.split("\n\n")[0].split(", provided")[0] + ".",
+    "ZLIB_GRANT": "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and",
+    "ZLIB_ORIGIN": "1. The origin of this software must not be misrepresented; you must not",
+    "UNLICENSE": "This is free and unencumbered software released into the public domain.",
 }
 
 
 def test_every_known_sentence_and_rule_in_its_usual_wording(spark):
-    assert set(WORDINGS) == set(licenses.SENTENCES)
+    assert set(WORDINGS) == {*licenses.SENTENCES, *licenses.NAMES}
     docs = spark.createDataFrame(list(WORDINGS.items()), "name string, text string")
     assert {x["name"]: x["sentence_ids"] for x in licenses.find_licenses(docs).collect()} == {k: [k] for k in WORDINGS}
-    texts = ["\n".join(WORDINGS[s] for s in parts) for _, parts in licenses.RULES]
-    assert _licenses(spark, texts) == [[name] for name, _ in licenses.RULES]
+    rules = [(name, parts) for name, parts in licenses.RULES if name != "SPDX"]
+    texts = ["\n\n".join(WORDINGS[s] for s in parts) for _, parts in rules]
+    assert _licenses(spark, texts) == [[name] for name, _ in rules]
     others = ["The SPDX-License-Identifier is a tag", "GNU General Public License for more details", "SPDX-License-Identifier:"]
     assert _licenses(spark, others) == [[], [], []]
 
 
+def test_tags_name_their_licences(spark):
+    cases = {"SPDX-License-Identifier: MIT": ["MIT"],
+             "# SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-or-later WITH Classpath-exception-2.0\nint x;":
+                 ["MIT", "Apache-2.0", "GPL-2.0"],
+             "/* SPDX-License-Identifier: GPL-2.0+ */": ["GPL-2.0"], "SPDX-License-Identifier: LGPL-2.1-only.": ["LGPL"],
+             "SPDX-License-Identifier: CC-BY-SA-4.0 and more": ["CC-BY-SA"], "SPDX-License-Identifier: NONE": [],
+             "SPDX-License-Identifier: MIT\nA\n\nspdx-license-identifier: Zlib": ["MIT", "Zlib"],
+             "SPDX-License-Identifier:\nint x;": []}
+    assert _licenses(spark, list(cases)) == list(cases.values())
+
+
+def test_names_count_where_a_text_is_put_under_them(spark):
+    cases = {"Licensed under GPLv3.": ["GPL-3.0"], "licensed under the GPL-3.0 license": ["GPL-3.0"],
+             "This project uses the MIT license.": ["MIT"], "Licensed under the BSD 3-Clause License.": ["BSD-3-Clause"],
+             "licensed under CC-BY-4.0": ["CC-BY"], "License: MIT": ["MIT"],
+             "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["MIT", "Apache-2.0"],
+             "dual licensed under the MIT and GPLv2 licenses": ["MIT", "GPL-2.0"],
+             "the film was released into the public domain": [], "licensed research under MIT supervision": [],
+             "The license server ran under Apache 2.4 there": [], "Unlike the GPL version 3, it has no such clause": []}
+    assert _licenses(spark, list(cases)) == list(cases.values())
+
+
 def test_top_products_match_all_pairs(spark):
     r = random.Random(3)
     rows = [(k, [r.gauss(k % 3, 1) for _ in range(8)]) for k in range(400)]
