@@ -264,3 +264,10 @@ def test_top_products_match_all_pairs(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
     assert topk.top_products(vectors.limit(0), F.lit(True)).count() == 0
     assert topk.top_products(vectors.where("vec_id = 5"), F.lit(True)).count() == 0
+
+
+def test_vectors_travel_only_to_blocks_that_ask_for_them(spark):
+    placed = spark.createDataFrame([(k, k % 3, k % 2) for k in range(12)], "vec_id long, cell int, part int")
+    sent = spark.createDataFrame([(0, 0, 5), (0, 0, 5), (0, 0, 7), (2, 1, 5)], "cell int, part int, block long")
+    copies = sorted((x["vec_id"], x["block"]) for x in topk.asked_for(placed, sent).collect())
+    assert copies == [(0, 5), (0, 7), (5, 5), (6, 5), (6, 7), (11, 5)]

@@ -38,7 +38,12 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
-def top_products(vectors: DataFrame, is_query: Column, k: int = 10, pivots: int = 32, cell_rows: int = 8192,
+def asked_for(placed: DataFrame, sent: DataFrame) -> DataFrame:
+    """The vectors of ``placed``, once for each block of queries in ``sent`` that goes to their part of a cell."""
+    return placed.join(sent.select("cell", "part", "block").distinct(), ["cell", "part"])
+
+
+def top_products(vectors: DataFrame, is_query: Column, k: int = 10, pivots: int | None = None, cell_rows: int = 8192,
                  query_rows: int = 4096) -> DataFrame:
     """The ``k`` rows with the highest integer inner product for each query row.
 
@@ -49,13 +54,16 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, pivots: int
 
     Large cells are split into parts of about ``cell_rows`` vectors and many queries into
     blocks of about ``query_rows``, so one task never holds more than one part and one block.
+    A part is copied only for blocks with a query that needs it. By default the number of
+    ``pivots`` grows with the square root of the number of vectors, from 32 on.
     """
     names = "query_id long, rank int, vec_id long, score long"
     sound = written(vectors.where("vec_id is not null and v is not null").select(
         "vec_id", "v", is_query.alias("q")).distinct(), "topk")
-    width = sound.agg(F.max(F.size("v"))).first()[0]
+    width, total = sound.agg(F.max(F.size("v")), F.count("*")).first()
     if width is None:
         return vectors.sparkSession.createDataFrame([], names)
+    pivots = pivots or max(32, int(total**0.5 / 8))
     drawn = sound.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
     points = np.unique(_matrix([r["v"] for r in drawn], width), axis=0).astype(np.float64)
 
@@ -76,7 +84,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, pivots: int
     cells = summaries.join(nearest, "cell").collect()  # as many rows as pivots
     n_queries = placed.where("q").count()
     blocks = max(1, -(-n_queries // query_rows))
-    parts = {r["cell"]: -(-r["n"] // cell_rows) for r in cells}
+    parts = ["1"] * len(points)
+    for r in cells:
+        parts[r["cell"]] = str(-(-r["n"] // cell_rows))
 
     def reach():
         """Cells that may hold one of a query's k best."""
@@ -86,23 +96,29 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, pivots: int
         for row, r in zip(inner, cells):
             row[:len(r["nearest"])] = r["nearest"]
 
-        def step(rows):
-            x = _matrix(rows["v"], width).astype(np.float64)
+        at_once = max(1, 2**22 // inner.size)
+
+        def some(x):
             middle, length = x @ points[at].T, np.sqrt((x**2).sum(1))[:, None]
             slack = 1e-9 * (1 + np.abs(middle).max(initial=0) + length.max(initial=0) * radius.max(initial=0))
             with np.errstate(invalid="ignore"):
                 sure = middle[:, :, None] - np.nan_to_num(length[:, :, None] * inner, nan=np.inf)
             sure = np.sort(sure.reshape(len(x), -1), axis=1)[:, -(k + 1)] if len(x) else np.empty(0)
-            row, cell = np.nonzero(middle + length * radius >= sure[:, None] - slack)
+            return np.nonzero(middle + length * radius >= sure[:, None] - slack)
+
+        def step(rows):
+            x = _matrix(rows["v"], width).astype(np.float64)
+            found = [(row + start, cell) for start in range(0, len(x), at_once) for row, cell in [some(x[start:start + at_once])]]
+            row, cell = map(np.concatenate, zip(*found)) if found else (np.empty(0, np.int64),) * 2
             return {"vec_id": [rows["vec_id"][r] for r in row], "v": [rows["v"][r] for r in row], "cell": at[cell]}
         return step
 
-    part_count = F.element_at(F.create_map(*[F.lit(x) for pair in parts.items() for x in pair]), F.col("cell"))
-    sent = map_rows(placed.where("q").select("vec_id", "v"), reach, "vec_id long, v array<long>, cell int").select(
-        "*", F.explode(F.sequence(F.lit(0), part_count - 1)).alias("part"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-    held = placed.select("vec_id", "v", "cell", F.pmod(F.xxhash64("vec_id"), part_count).cast("int").alias("part"),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    part_count = F.element_at(F.split(F.lit(",".join(parts)), ","), F.col("cell") + 1).cast("int")
+    going = written(map_rows(placed.where("q").select("vec_id", "v"), reach, "vec_id long, v array<long>, cell int"), "topk")
+    sent = going.select("*", F.explode(F.sequence(F.lit(0), part_count - 1)).alias("part"),
+                        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
+    dealt = placed.select("vec_id", "v", "cell", F.pmod(F.xxhash64("vec_id"), part_count).cast("int").alias("part"))
+    held = asked_for(dealt, sent).withColumnRenamed("block", "for_block")
 
     def search(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         there = there.sort_values("vec_id")
@@ -120,7 +136,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, pivots: int
                 out.append(pd.DataFrame({"query_id": query, "vec_id": ids[at], "score": row[at]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
-    key = ["cell", "part", "block"]
-    found = sent.groupBy(*key).cogroup(held.groupBy(*key)).applyInPandas(search, "query_id long, vec_id long, score long")
+    found = sent.groupBy("cell", "part", "block").cogroup(held.groupBy("cell", "part", "for_block")).applyInPandas(
+        search, "query_id long, vec_id long, score long")
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     return found.select("query_id", best, "vec_id", "score").where(F.col("rank") <= k)
