@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import K
+from tillflow.operators.estimates import audit_sample
 from tillflow.plans import analytics
 
 
@@ -63,3 +64,13 @@ def test_audit_sample_size_and_membership(spark, location):
     for c in chosen:
         counts[c[1]] = counts.get(c[1], 0) + 1
     assert counts == {s: math.ceil(0.01 * n) for s, n in per_store.items()}
+
+
+def test_audit_sample_takes_the_lowest_draws(spark):
+    rows = [("2024-01-01", store, f"{k % 900:03d}", f"{k:04d}") for store, n in (("a", 3000), ("b", 7), ("c", 1)) for k in range(n)]
+    keys = spark.createDataFrame([*rows, *rows[:50]], ", ".join(f"{k} string" for k in K))
+    draws = {tuple(x)[:4]: x.u for x in keys.select(*K, F.expr(f"pmod(xxhash64({', '.join(K)}, 5), 2147483647)").alias("u")).collect()}
+    for fraction, sizes in ((0.01, (30, 1, 1)), (0.5, (1500, 4, 1)), (1.0, (3000, 7, 1))):
+        expected = [k for store, m in zip("abc", sizes) for k in sorted((k for k in draws if k[1] == store), key=draws.get)[:m]]
+        assert sorted(map(tuple, audit_sample(keys, fraction, 5).collect())) == sorted(expected)
+    assert audit_sample(keys.limit(0)).count() == 0

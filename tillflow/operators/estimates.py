@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import K, strip_leading_zeros
+from tillflow.session import new_run_dir
 
 
 def approx_distinct_customers_daily(payments: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -38,39 +39,18 @@ def approx_ticket_percentiles(payments: DataFrame, accuracy: int = 10_000) -> Da
 def audit_sample(invoiceable: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Exactly ceil(fraction * n) random invoiceable transactions of each store with n of them.
 
-    Every key gets a seeded uniform draw (a hash, so a retried task draws the same).
-    Only keys under a per-store threshold, set so the slice holds the m = ceil(
-    fraction * n) wanted keys plus a safety margin, are ranked per store and the
-    lowest m draws kept. A store whose slice still came out too small is retried
-    with a four times wider threshold, up to all of its keys.
+    Every key gets a seeded draw (a hash, so a retried task draws the same), and a store's lowest draws
+    are its sample. Draws are counted in 1024 equal ranges per store. The counts tell which ranges the sample
+    fills, so only keys of those are ranked, each range on its own. Keys and draws are written once.
     """
-    prime = 2_147_483_647
-    keys = invoiceable.select(*K).distinct()
-    draw = F.pmod(F.xxhash64(*[F.col(c) for c in K], F.lit(seed)), F.lit(prime)).cast("double") / prime
-    keyed = keys.withColumn("_u", draw)
-    m = F.ceil(F.col("_n") * F.lit(fraction)).cast("bigint")
-    pending = (keyed.groupBy("almacen_pos").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_m", m)
-               .withColumn("_t", F.least(F.lit(1.0), (F.col("_m") + F.sqrt("_m") * 4 + 8) / F.col("_n"))))
-    picked = []
-    widen = 1.0
-    while True:
-        t = F.least(F.lit(1.0), F.col("_t") * F.lit(widen))
-        slice_ = keyed.join((pending.select("almacen_pos", "_m", t.alias("_tt"))), "almacen_pos", "inner") \
-            .filter(F.col("_u") < F.col("_tt"))
-        sizes = slice_.groupBy("almacen_pos").agg(F.count(F.lit(1)).alias("_c"))
-        done = (pending.select("almacen_pos", "_m", t.alias("_tt")).join(sizes, "almacen_pos", "left")
-                .filter((F.coalesce(F.col("_c"), F.lit(0)) >= F.col("_m")) | (F.col("_tt") >= 1.0))
-                .select("almacen_pos"))
-        ranked = (slice_.join(done, "almacen_pos", "left_semi")
-                  .withColumn("_r", F.row_number().over(Window.partitionBy("almacen_pos").orderBy("_u", *K)))
-                  .filter(F.col("_r") <= F.col("_m")).select(*K))
-        picked.append(ranked)
-        pending = pending.join(done, "almacen_pos", "left_anti")
-        if pending.limit(1).count() == 0:
-            break
-        widen *= 4
-    out = picked[0]
-    for more in picked[1:]:
-        out = out.unionByName(more)
-    return out
+    draw = F.pmod(F.xxhash64(*[F.col(c) for c in K], F.lit(seed)), F.lit(2_147_483_647))
+    run = new_run_dir(invoiceable.sparkSession, "audit_sample")
+    invoiceable.select(*K).distinct().select(*K, draw.alias("_u"), F.shiftright(draw, 21).alias("_range")).write.parquet(run)
+    keys = invoiceable.sparkSession.read.parquet(run)
+    store = Window.partitionBy("almacen_pos")
+    counts = keys.groupBy("almacen_pos", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    filled = counts.select("almacen_pos", "_range", F.ceil(F.sum("_n").over(store) * F.lit(fraction)).alias("_m"),
+                           (F.sum("_n").over(store.orderBy("_range")) - F.col("_n")).alias("_before")).where("_before < _m")
+    place = F.row_number().over(Window.partitionBy("almacen_pos", "_range").orderBy("_u", *K))
+    return (keys.join(filled, ["almacen_pos", "_range"]).withColumn("_place", place)
+            .where("_before + _place <= _m").select(*K))
