@@ -1,11 +1,13 @@
-"""Large runs: texts are made last, and tasks get a bounded number of lines."""
+"""Large runs: texts are made last, tasks get a bounded number of lines, and small files share a batch."""
 
 import os
 
+import builders
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import K, spread_by_key
 from tillflow.operators import invoice as inv
+from tillflow.plans import streams
 from tillflow.sources.tables import Sources
 
 
@@ -21,3 +23,14 @@ def test_many_lines_are_spread_over_more_tasks(spark):
     spread = spread_by_key(rows, 10)
     assert spread.rdd.getNumPartitions() == 100
     assert sorted(r.terminal for r in spread.collect()) == sorted(str(i) for i in range(1000))
+
+
+def test_small_files_share_a_streaming_batch(spark, tmp_path):
+    rows = [builders.payment("11", 10, txn=str(n)) for n in range(1, 6)]
+    for row in rows:
+        builders.frame(spark, "pos_payments", [row]).coalesce(1).write.mode("append").parquet(str(tmp_path / "pos_payments.parquet"))
+    [total] = streams.pos_payments_stream_tender_totals(spark, str(tmp_path), state=str(tmp_path / "state")).collect()
+    assert (total.entries, total.transactions) == (5, 5)
+    for name in ("totals", "transactions"):
+        commits = os.listdir(tmp_path / "state" / "_checkpoints" / name / "commits")
+        assert max(int(c) for c in commits if c.isdigit()) <= 1  # the files, and perhaps a batch without data
