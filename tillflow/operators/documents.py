@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,10 +29,11 @@ def well_formed_xml(col: Column) -> Column:
     """True when the text is one well-formed XML document, by a standard parser; null is not.
 
     Spark's own XML functions accept text around or after the root element, so the text
-    goes to the parser in Arrow batches. Nothing outside the text is ever read.
+    goes to the parser in Arrow batches, of which one text at a time is unpacked. Nothing
+    outside the text is ever read.
     """
-    @F.pandas_udf("boolean")
-    def parses(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def parses(texts: pa.Array) -> pa.Array:
         from xml.parsers import expat
 
         def one(text):
@@ -41,7 +42,7 @@ def well_formed_xml(col: Column) -> Column:
             except (expat.ExpatError, UnicodeEncodeError):
                 return False
 
-        return pd.Series([one(text) for text in texts], dtype=bool)
+        return pa.array([one(text.as_py()) for text in texts], pa.bool_())
 
     return parses(col)
 
