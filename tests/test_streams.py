@@ -5,9 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+import builders
 import oracle
 from tillflow.plans import invoicing, reporting
-from tillflow.sources.tables import Sources
+from tillflow.sources.tables import Sources, pos_source_stream
 from tillflow.streaming import invoices as si
 from tillflow.streaming import sales as ss
 from tillflow.functions.columns import with_key
@@ -118,3 +119,19 @@ def test_invoice_stream_takes_files_in_any_split_and_never_repeats(spark, data_d
         got = read()
     assert got == want
     assert read() == want
+
+
+def test_totals_need_no_task_per_piece_of_kept_state(spark, scratch):
+    """A sale spread over two deliveries counts once, and the stream keeps its rows in tables, not in streaming state."""
+    found = []
+    for amount in (100, 50):
+        builders.frame(spark, "pos_lines", [builders.line("000000000001", 1, amount, 0, 0, amount, 0, "10")]) \
+            .write.mode("append").parquet(f"{scratch}/pos_lines.parquet")
+        rows = with_key(pos_source_stream(spark, scratch, "pos_lines").withColumnsRenamed({"term": "_t", "trx": "_x"}), "_t", "_x")
+        queries = ss.group_totals_streams(spark, rows, ["fecha_pos", "almacen_pos"], {"gross": "precio"}, f"{scratch}/out", "line_rows")
+        for q in queries:
+            q.awaitTermination()
+            assert q.lastProgress["stateOperators"] == []
+        table = ss.read_group_totals(spark, f"{scratch}/out", ["fecha_pos", "almacen_pos"], ["gross"], "line_rows")
+        found.append(table.select("transactions", "line_rows", F.col("gross").cast("int")).collect())
+    assert found == [[(1, 1, 100)], [(1, 2, 150)]]

@@ -1,11 +1,9 @@
 """Structured Streaming totals over arriving sale-line and tender files.
 
-Sums and row counts are native streaming aggregations per report group (state
-bounded by the number of groups, no watermark, so late files for earlier dates
-still count). Distinct transactions per group come from a second query that
-de-duplicates the transaction key and counts first sightings. Both write their
-updated groups with ``foreachBatch`` into tables partitioned by business date. A batch
-rewrites only its own dates, with totals that don't depend on what stood there, so a replayed one changes nothing.
+Each batch of files is reduced to one narrow row per transaction and report group, stored in a
+folder of its own. The totals of the business dates that the batch touches are then made anew from
+these rows, and replace those dates in tables partitioned by date. So late files for earlier
+dates count, a transaction spread over several files counts once, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.columns import K
-from tillflow.streaming.tables import read_or_empty, replace_partitions
+from tillflow.streaming.tables import read_or_empty, replace_partitions, written
 
 M28 = "decimal(28,4)"
 
@@ -24,36 +22,30 @@ def _schema(group: list[str], values: dict[str, str]) -> str:
     return ", ".join(f"{c} {t}" for c, t in {**dict.fromkeys(group, "string"), **values}.items())
 
 
-def _upsert_sink(spark: SparkSession, path: str, group: list[str], values: dict[str, str]):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        stored = read_or_empty(spark, path, _schema(group, values)).join(rows.select("fecha_pos").distinct(), "fecha_pos", "left_semi")
-        replace_partitions(stored.join(rows.select(*group), group, "left_anti").unionByName(rows), path, "fecha_pos")
-        rows.unpersist()
-
-    return apply
-
-
-def _start(df: DataFrame, apply, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
 def group_totals_streams(spark: SparkSession, rows: DataFrame, group: list[str], sums: dict[str, str],
                          root: str, rows_name: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Start the two queries keeping per-group sums/rows and distinct-K counts under ``root``."""
-    totals = rows.groupBy(*group).agg(F.count(F.lit(1)).alias(rows_name),
-                                      *[F.sum(src).cast(M28).alias(name) for name, src in sums.items()])
+    """Start the query that keeps per-group sums, row counts and distinct-K counts under ``root``."""
     keys = [c for c in K if c not in group]
-    distinct = rows.select(*group, *keys).dropDuplicates([*group, *keys]) \
-        .groupBy(*group).agg(F.count(F.lit(1)).alias("transactions"))
-    return [
-        _start(totals, _upsert_sink(spark, f"{root}/totals", group, {rows_name: "bigint", **dict.fromkeys(sums, M28)}),
-               f"{root}/_checkpoints/totals", available_now),
-        _start(distinct, _upsert_sink(spark, f"{root}/transactions", group, {"transactions": "bigint"}),
-               f"{root}/_checkpoints/transactions", available_now),
-    ]
+    values = {rows_name: "bigint", **dict.fromkeys(sums, M28)}
+    added = [F.sum(name).cast(M28 if name in sums else "bigint").alias(name) for name in values]
+    day = F.coalesce("fecha_pos", F.lit("none"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        part = f"{root}/sales/batch={batch_id}"
+        sales = batch.groupBy(*group, *keys).agg(F.count(F.lit(1)).alias(rows_name),
+                                                 *[F.sum(src).cast(M28).alias(name) for name, src in sums.items()])
+        sales.withColumn("day", day).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(part)
+        schema = _schema([*group, *keys, "day"], values)
+        days = read_or_empty(spark, part, schema).select("day").distinct()
+        stored = read_or_empty(spark, f"{root}/sales", schema).join(F.broadcast(days), "day", "left_semi")
+        totals = written(stored.groupBy(*group, *keys).agg(*added).groupBy(*group).agg(
+            *added, F.count(F.lit(1)).alias("transactions")), "totals")
+        replace_partitions(totals.drop("transactions"), f"{root}/totals", "fecha_pos")
+        replace_partitions(totals.select(*group, "transactions"), f"{root}/transactions", "fecha_pos")
+
+    writer = rows.select(*group, *keys, *sums.values()).writeStream.foreachBatch(apply) \
+        .option("checkpointLocation", f"{root}/_checkpoints/sales")
+    return [(writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()]
 
 
 def read_group_totals(spark: SparkSession, root: str, group: list[str], sums: list[str], rows_name: str) -> DataFrame:
