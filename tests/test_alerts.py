@@ -9,6 +9,8 @@ import pytest
 import builders
 from test_documents import GOOD, TRUNCATED, change, reason
 from tillflow.plans import streams
+from tillflow.sources.tables import pos_source_stream
+from tillflow.streaming import alerts
 
 DAY = dt.timedelta(hours=24)
 
@@ -72,3 +74,18 @@ def test_unnumbered_sales_in_any_split(spark, tmp_path):
 def test_no_alerts_of_an_empty_log(spark, tmp_path, job, name):
     builders.write_tables(spark, str(tmp_path), {name: []})
     assert job(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_late_serial_withdraws_an_alert_without_streaming_state(spark, tmp_path):
+    """Sales are judged in bulk, from the facts that each batch stored; no sale needs calls to a state of its own."""
+    start, found = dt.datetime(2026, 7, 1), []
+    sale = dict(fecha_pos="20260701", almacen_pos="01", terminal="001")
+    deliveries = [[(1, "TENDER", 0, "0001"), (2, "TENDER", 30, "0002")], [(3, "LINE", 25, "0003")], [(4, "SERIAL", 5, "0001"), (5, "LINE", 60, "0003")]]
+    for rows in deliveries:
+        rows = [dict(sale, seq=seq, source=source, arrived_at=start + dt.timedelta(hours=h), transaccion=txn, valor=Decimal(7)) for seq, source, h, txn in rows]
+        builders.frame(spark, "till_arrivals", rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/till_arrivals.parquet")
+        query = alerts.unnumbered_sale_stream(pos_source_stream(spark, str(tmp_path), "till_arrivals"), f"{tmp_path}/out")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+        found.append([x.transaccion for x in alerts.unnumbered_sales(spark, f"{tmp_path}/out").collect()])
+    assert found == [["0001"], ["0001"], ["0002"]]
