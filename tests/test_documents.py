@@ -6,8 +6,10 @@ from collections import Counter
 
 import pytest
 
+import builders
 from tillflow import schemas
 from tillflow.operators import documents as dc
+from tillflow.sources.tables import pos_source_stream
 from tillflow.streaming import documents as sd
 
 # Made-up invoice XML for the tests; the truncated one is corrupted on purpose.
@@ -138,3 +140,17 @@ def test_streams_equal_batch_across_restart(spark, log, scratch):
     assert live == {k: v["estado"] for k, v in brute_state(CHANGES).items()}
     counts = {r.estado: r.documents for r in sd.live_status_counts(spark, f"{scratch}/state").collect()}
     assert counts == Counter(live.values())
+
+
+@pytest.mark.parametrize("start,rows", [(sd.audit_log_stream, [1, 2, 3]), (sd.notification_stream, [1, 2, 3])])
+def test_redelivered_changes_are_left_out_without_streaming_state(spark, scratch, start, rows):
+    """What was written before is looked up in the sink itself, so no batch starts tasks for all of the kept state."""
+    for seqs in ([1, 2, 2], [2, 3, 1]):
+        builders.frame(spark, "document_changes", [change(n, n, "INSERT", n) for n in seqs]) \
+            .write.mode("append").parquet(f"{scratch}/document_changes.parquet")
+        query = start(pos_source_stream(spark, scratch, "document_changes"), f"{scratch}/out", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+    found = spark.read.parquet(f"{scratch}/out")
+    key = "seq" if "seq" in found.columns else "commit_id"
+    assert sorted(x[0] for x in found.select(key).collect()) == rows

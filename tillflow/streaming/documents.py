@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the XML document change log.
 
 Each job reads the change log as a checkpointed file stream. The audit log and
-the notification feed are append-only parquet sinks behind streaming
-de-duplication (per seq, and per commit and document), so a change redelivered
+the notification feed only grow: every batch writes the rows that earlier ones lack (per seq, and
+per commit and document) to a folder of its own, so a change redelivered
 in a later micro-batch or replayed after a restart is written once. The current
 document table is two plain tables: every batch's checked changes in a folder of its
 own, and a narrow index of each document's winning change (greatest seq; deletions
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tillflow import schemas
 from tillflow.config import DEFAULT, InvoiceConfig
@@ -31,22 +31,30 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
+def _append_new(rows: DataFrame, keys: list[str], sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append ``rows`` to the table ``sink``, each of its ``keys`` once over all batches."""
+    spark = rows.sparkSession
+    stored = StructType([*rows.schema.fields, StructField("batch", LongType())])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            known = read_or_empty(spark, sink, stored).where(F.col("batch") < batch_id)
+            batch = batch.join(known.select(*keys), keys, "left_anti")
+        batch.dropDuplicates(keys).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    return _trigger(rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now).start()
+
+
 def audit_log_stream(changes: DataFrame, sink: str, checkpoint: str, cfg: InvoiceConfig = DEFAULT,
                      available_now: bool = True) -> StreamingQuery:
     """Append one audit row per valid insert or update, exactly once per seq."""
-    rows = dc.audit_rows(dc.valid_changes(changes, cfg)).dropDuplicates(["seq"])
-    writer = rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint) \
-        .outputMode("append")
-    return _trigger(writer, available_now).start()
+    return _append_new(dc.audit_rows(dc.valid_changes(changes, cfg)), ["seq"], sink, checkpoint, available_now)
 
 
 def notification_stream(changes: DataFrame, sink: str, checkpoint: str, cfg: InvoiceConfig = DEFAULT,
                         available_now: bool = True) -> StreamingQuery:
     """Append one notification per distinct (commit, document), across batches and restarts."""
-    rows = dc.notification_rows(dc.valid_changes(changes, cfg), cfg).dropDuplicates(["commit_id", "payload"])
-    writer = rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint) \
-        .outputMode("append")
-    return _trigger(writer, available_now).start()
+    return _append_new(dc.notification_rows(dc.valid_changes(changes, cfg), cfg), ["commit_id", "payload"], sink, checkpoint, available_now)
 
 
 def state_stream(spark: SparkSession, changes: DataFrame, root: str, checkpoint: str, cfg: InvoiceConfig = DEFAULT,
