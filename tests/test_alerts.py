@@ -89,3 +89,15 @@ def test_a_late_serial_withdraws_an_alert_without_streaming_state(spark, tmp_pat
         assert query.lastProgress["stateOperators"] == []
         found.append([x.transaccion for x in alerts.unnumbered_sales(spark, f"{tmp_path}/out").collect()])
     assert found == [["0001"], ["0001"], ["0002"]]
+
+
+def test_waiting_documents_need_no_streaming_state(spark, tmp_path):
+    """An alert stands once the log's clock has passed its deadline, even if the document has no new change."""
+    found = []
+    for row in (change(1, 1, "INSERT", 1, minutes=0), change(2, 2, "INSERT", 2, estado=1, minutes=24 * 60 + 1)):
+        builders.frame(spark, "document_changes", [row]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/document_changes.parquet")
+        query = alerts.stuck_document_stream(pos_source_stream(spark, str(tmp_path), "document_changes"), f"{tmp_path}/out")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+        found.append([x.seq for x in alerts.stuck_documents(spark, f"{tmp_path}/out").collect()])
+    assert found == [[], [1]]
