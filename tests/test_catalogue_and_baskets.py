@@ -54,6 +54,23 @@ def test_product_sets_equal_counting_them(spark):
     assert models.products_bought_together(builders.frame(spark, "pos_lines", [])).isEmpty()
 
 
+def test_only_products_of_possible_larger_sets_are_mined(spark, monkeypatch):
+    mined = []
+
+    class Recording(models.FPGrowth):
+        def fit(self, baskets):
+            mined.extend(sorted(x["items"]) for x in baskets.collect())
+            return super().fit(baskets)
+
+    monkeypatch.setattr(models, "FPGrowth", Recording)
+    baskets = ["abc"] * 10 + ["de"] * 10 + ["abcde"] * 2 + ["f"] * 10 + ["af"]
+    rows = [builders.line(c, 1, 1, 0, 0, 1, 0, "10", trx=f"{k:04d}") for k, basket in enumerate(baskets) for c in basket]
+    found = {("".join(x.antecedent), x.consequent): (x.baskets, x.confidence)
+             for x in models.products_bought_together(builders.frame(spark, "pos_lines", rows)).collect()}
+    assert mined == [["a", "b", "c"]] * 12
+    assert len(found) == 11 and found["ab", "c"] == (12, 1.0) and found["a", "b"] == (12, 12 / 13) and found["d", "e"] == (12, 1.0)
+
+
 def test_a_single_store_is_one_segment(spark):
     one = builders.frame(spark, "pos_payments", [builders.payment("11", 5), builders.payment("14", 15)])
     (row,) = models.store_segments_by_tender_mix(one).collect()
