@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 import builders
 import oracle
+from test_documents import change
 from tillflow.plans import invoicing, reporting
 from tillflow.sources.tables import Sources, pos_source_stream
+from tillflow.streaming import changelog
 from tillflow.streaming import invoices as si
 from tillflow.streaming import sales as ss
 from tillflow.functions.columns import with_key
@@ -135,3 +137,28 @@ def test_totals_need_no_task_per_piece_of_kept_state(spark, scratch):
         table = ss.read_group_totals(spark, f"{scratch}/out", ["fecha_pos", "almacen_pos"], ["gross"], "line_rows")
         found.append(table.select("transactions", "line_rows", F.col("gross").cast("int")).collect())
     assert found == [[(1, 1, 100)], [(1, 2, 150)]]
+
+
+def _deliver(spark, location, rows):
+    """Add a file of changes, all made up for the test."""
+    builders.frame(spark, "document_changes", rows).coalesce(1).write.mode("append").parquet(f"{location}/document_changes.parquet")
+
+
+def test_changes_that_come_again_are_left_out_without_moving_texts(spark, tmp_path, monkeypatch):
+    """Only the few repeated changes travel to the new ones, however many those are."""
+    plans, classify = [], changelog.dc.classify_changes
+
+    def seen(batch, cfg):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        return classify(batch, cfg)
+
+    monkeypatch.setattr(changelog.dc, "classify_changes", seen)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        for first in (0, 2990):
+            _deliver(spark, tmp_path, [change(seq, seq, "INSERT", seq) for seq in range(first, first + 3000)])
+            found = changelog.load_checked_log(spark, str(tmp_path), f"{tmp_path}/store")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found.count() == found.select("seq").distinct().count() == 5990
+    assert len(plans) == 2 and "BroadcastHashJoin" in plans[1] and "SortMergeJoin" not in plans[1]
