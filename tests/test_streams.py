@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import builders
 import oracle
@@ -14,6 +15,7 @@ from tillflow.streaming import changelog
 from tillflow.streaming import invoices as si
 from tillflow.streaming import sales as ss
 from tillflow.functions.columns import with_key
+from tillflow.streaming.tables import read_or_empty
 
 
 def _split(df, folder, parts):
@@ -162,3 +164,10 @@ def test_changes_that_come_again_are_left_out_without_moving_texts(spark, tmp_pa
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert found.count() == found.select("seq").distinct().count() == 5990
     assert len(plans) == 2 and "BroadcastHashJoin" in plans[1] and "SortMergeJoin" not in plans[1]
+
+
+def test_a_table_not_written_yet_starts_no_python_workers(spark, tmp_path):
+    schema = "id long, change struct<seq: long, op: string>, at timestamp_ntz"
+    missing = read_or_empty(spark, f"{tmp_path}/none", schema)
+    assert missing.schema == StructType.fromDDL(schema) and missing.isEmpty()
+    assert "ExistingRDD" not in missing._jdf.queryExecution().executedPlan().toString()

@@ -12,12 +12,18 @@ from pyspark.sql.utils import AnalysisException
 from tillflow.session import new_run_dir
 
 
+def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows. Spark makes it while it plans, so it starts no Python workers, as local data would."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).where("false").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``path``; empty before anything was written there."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return empty(spark, schema)
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
@@ -32,13 +38,13 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> Non
     folder = f"{root}/{time.time_ns():020d}"
     for name, df in tables.items():
         df.write.parquet(f"{folder}/{name}")
-    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(f"{root}/current")
+    spark.range(1).select(F.lit(folder).alias("folder")).coalesce(1).write.mode("append").parquet(f"{root}/current")
 
 
 def published(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
     """The table ``name`` that was published last below ``root``; empty before the first time."""
     folder = read_or_empty(spark, f"{root}/current", "folder string").agg(F.max("folder")).first()[0]
-    return spark.createDataFrame([], schema) if folder is None else spark.read.schema(schema).parquet(f"{folder}/{name}")
+    return empty(spark, schema) if folder is None else spark.read.schema(schema).parquet(f"{folder}/{name}")
 
 
 def replace_partitions(df: DataFrame, path: str, *columns: str) -> DataFrame:
