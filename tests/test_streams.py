@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -166,6 +167,18 @@ def test_changes_that_come_again_are_left_out_without_moving_texts(spark, tmp_pa
     assert len(plans) == 2 and "BroadcastHashJoin" in plans[1] and "SortMergeJoin" not in plans[1]
 
 
+def test_long_texts_are_checked_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    def few(col):
+        @F.arrow_udf("boolean")
+        def judged(texts: pa.Array) -> pa.Array:
+            return pa.array([len(texts) < 40] * len(texts), pa.bool_())
+        return judged(col)
+
+    monkeypatch.setattr(changelog.dc, "well_formed_xml", few)
+    _deliver(spark, tmp_path, [change(seq, seq, "INSERT", seq, xml=f"<a>{'x' * 200_000}</a>") for seq in range(60)])
+    assert changelog.load_checked_log(spark, str(tmp_path), f"{tmp_path}/store").where("reason is null").count() == 60
+
+
 def test_a_table_not_written_yet_starts_no_python_workers(spark, tmp_path):
     schema = "id long, change struct<seq: long, op: string>, at timestamp_ntz"
     missing = read_or_empty(spark, f"{tmp_path}/none", schema)

@@ -38,11 +38,11 @@ def well_formed_xml(col: Column) -> Column:
 
         def one(text):
             try:
-                return text is not None and bool(expat.ParserCreate().Parse(text, True))
-            except (expat.ExpatError, UnicodeEncodeError):
+                return text is not None and bool(expat.ParserCreate("utf-8").Parse(text, True))
+            except expat.ExpatError:
                 return False
 
-        return pa.array([one(text.as_py()) for text in texts], pa.bool_())
+        return pa.array([one(text.as_py()) for text in texts.cast(pa.binary())], pa.bool_())
 
     return parses(col)
 

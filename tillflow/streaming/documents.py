@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from tillflow import schemas
 from tillflow.config import DEFAULT, InvoiceConfig
 from tillflow.operators import documents as dc
+from tillflow.streaming.changelog import TEXTS_AT_ONCE
 from tillflow.streaming.tables import read_or_empty, replace_partitions
 
 _BUCKETS = 64
@@ -66,6 +67,7 @@ def state_stream(spark: SparkSession, changes: DataFrame, root: str, checkpoint:
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         part = f"{root}/changes/batch={batch_id}"
+        batch.sparkSession.conf.set(*TEXTS_AT_ONCE)
         dc.classify_changes(batch, cfg).withColumn("valid", F.col("reason").isNull()) \
             .write.mode("overwrite").partitionBy("valid").parquet(part)
         incoming = read_or_empty(spark, part, _CHANGES).filter("valid").groupBy("id_transaccion").agg(
